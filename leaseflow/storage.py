@@ -27,3 +27,18 @@ def output_dir(spark: SparkSession, source_folder: str, *parts: str) -> str:
     """Stable output location for results derived from ``source_folder``."""
     tag = hashlib.sha1(source_folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_dir(spark), "leaseflow", tag, *parts])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()

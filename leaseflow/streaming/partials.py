@@ -1,0 +1,34 @@
+"""Per-batch partial aggregates whose combination is the running result.
+
+Each micro-batch writes its own partial aggregate into a partition named by
+its batch id, replacing that partition if the batch is replayed. The running
+result is a second aggregation over all partials, which are small (one row
+per key and batch), so reading it is cheap and needs no state store.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leaseflow.storage import path_exists
+
+BATCH_COLUMN = "stream_batch"
+
+
+def write_partial(partial: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``partial`` as the partial of ``batch_id``; a replay replaces it."""
+    (
+        partial.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+
+
+def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All partials written so far; before the first batch, an empty frame of ``schema``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop(BATCH_COLUMN)
