@@ -33,9 +33,10 @@ def annual_cost_expr(
     null status or currency is not eligible. An eligible row with a null payment
     stays null. The value is exact: decimal payments are multiplied by decimal rates.
     """
-    rate = F.lit(Decimal(1))
+    exact = all(isinstance(v, Decimal) for v in rates.values())
+    rate = F.lit(Decimal(1) if exact else 1.0)
     for asset, factor in reversed(list(rates.items())):
-        rate = F.when(asset_type == F.lit(asset), F.lit(Decimal(factor))).otherwise(rate)
+        rate = F.when(asset_type == F.lit(asset), F.lit(factor)).otherwise(rate)
     cost = payment * F.lit(MONTHS_PER_YEAR) * rate
     eligible = F.coalesce(
         (status == F.lit(eligible_status)) & (currency == F.lit(eligible_currency)), F.lit(False)
