@@ -35,9 +35,8 @@ def latest_per_key(
 
 def current_agreements(cleaned_lines: DataFrame) -> DataFrame:
     """Current state of every agreement from cleaned export lines, newest extract winning."""
-    return latest_per_key(cleaned_lines, "agreement_id", RECENCY, (*CURRENT_STATE_COLUMNS, *RECENCY)).select(
-        *CURRENT_STATE_COLUMNS
-    )
+    needed = tuple(dict.fromkeys((*CURRENT_STATE_COLUMNS, *RECENCY)))
+    return latest_per_key(cleaned_lines, "agreement_id", RECENCY, needed).select(*CURRENT_STATE_COLUMNS)
 
 
 def conflicting_agreement_versions(raw_export: DataFrame) -> DataFrame:
