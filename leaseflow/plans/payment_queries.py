@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leaseflow.operators import model
 from leaseflow.operators import payments as ops
 from leaseflow.tables import read_table
 
@@ -67,6 +68,19 @@ def dormant_customers(
     )
 
 
+def late_payment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the late-payment model and score every payment of a known agreement.
+
+    Held-out rows (``held_out``) were not used for training, so their scores
+    measure how well lateness is predicted from agreement and borrower attributes.
+    """
+    features = model.agreement_features(_agreements(spark, folder), read_table(spark, folder, "borrowers"))
+    examples = model.payment_examples(_payments(spark, folder), features)
+    examples.persist()
+    fitted = model.fit_late_payment_model(examples)
+    return model.score_payments(fitted, examples)
+
+
 def approx_payment_quantiles_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile payment per asset type."""
     return ops.approx_payment_quantiles(_payments(spark, folder), _agreements(spark, folder))
