@@ -34,10 +34,14 @@ def annual_cost_expr(
     stays null. The value is exact: decimal payments are multiplied by decimal rates.
     """
     exact = all(isinstance(v, Decimal) for v in rates.values())
-    rate = F.lit(Decimal(1) if exact else 1.0)
+    # Twelve times the rate is folded into one literal per asset type: for DECIMAL(12,2)
+    # payments the product then stays within 18 digits, which Spark computes on 64-bit
+    # integers instead of arbitrary-precision decimals, and it is still exact.
+    yearly = F.lit(Decimal(MONTHS_PER_YEAR) if exact else float(MONTHS_PER_YEAR))
     for asset, factor in reversed(list(rates.items())):
-        rate = F.when(asset_type == F.lit(asset), F.lit(factor)).otherwise(rate)
-    cost = payment * F.lit(MONTHS_PER_YEAR) * rate
+        scaled = Decimal(MONTHS_PER_YEAR) * Decimal(factor) if exact else MONTHS_PER_YEAR * float(factor)
+        yearly = F.when(asset_type == F.lit(asset), F.lit(scaled)).otherwise(yearly)
+    cost = payment * yearly
     eligible = F.coalesce(
         (status == F.lit(eligible_status)) & (currency == F.lit(eligible_currency)), F.lit(False)
     )
