@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +25,59 @@ DATE_PATTERNS = (
 )
 
 
+def layout_shape(pattern: str) -> str:
+    """A regular expression matching every text ``pattern`` could parse, and usually little more.
+
+    Numeric fields become digit runs (years may carry a sign), month names become
+    runs of non-digits, quoted text and other characters stay literal, and
+    optional sections become optional groups.
+    """
+    out, i = ["^"], 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "'":
+            end = pattern.index("'", i + 1)
+            out.append(re.escape(pattern[i + 1 : end]) if end > i + 1 else "'")
+            i = end + 1
+        elif ch == "[":
+            out.append("(?:")
+            i += 1
+        elif ch == "]":
+            out.append(")?")
+            i += 1
+        elif ch.isalpha():
+            j = i
+            while j < len(pattern) and pattern[j] == ch:
+                j += 1
+            if ch in "MLE" and j - i >= 3:
+                out.append(r"[^\s\d]+")
+            elif ch in "yuY":
+                out.append(r"[+-]?\d+")
+            else:
+                out.append(r"\d+")
+            i = j
+        else:
+            out.append(re.escape(ch))
+            i += 1
+    out.append("$")
+    return "".join(out)
+
+
 def parse_date(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
     """Text to DATE with the first matching layout; unparseable or impossible days give null.
 
-    ``try_to_date`` rejects trailing text and impossible days such as 30 February,
-    and never throws under ANSI mode.
+    ``try_to_date`` rejects trailing text and impossible days such as 30 February
+    and never throws under ANSI mode, but each failed attempt costs a Java
+    exception. Each layout is therefore only tried on text of its shape, so a
+    value normally costs one regular-expression test per layout and one parse.
     """
     text = trim_whitespace(F.col(c) if isinstance(c, str) else c)
+    return F.coalesce(
+        *[F.when(text.rlike(layout_shape(p)), F.try_to_date(text, p)) for p in patterns]
+    )
+
+
+def parse_date_unguarded(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
+    """The same parse without shape tests: every layout is attempted in turn."""
+    text = trim_whitespace(F.col(c) if isinstance(c, str) else c)
     return F.coalesce(*[F.try_to_date(text, p) for p in patterns])
