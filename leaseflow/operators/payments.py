@@ -22,8 +22,14 @@ APPROX_ACCURACY = 10_000
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """One row per ``payment_id``; re-deliveries repeat a payment with equal values."""
-    return payments.dropDuplicates(["payment_id"])
+    """One row per ``payment_id``: re-deliveries repeat a payment with equal values.
+
+    Because a re-delivered row equals the original in every column, removing
+    whole-row duplicates leaves one row per payment. Grouping on all columns is a
+    hash aggregation with map-side combining; keeping the first row per id would
+    need a sort-based aggregation, since ``first`` over text cannot be hashed.
+    """
+    return payments.distinct()
 
 
 PAYMENT_STATS = {
