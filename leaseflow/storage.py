@@ -14,8 +14,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    A session started without that setting may still have had a checkpoint
+    folder set on its context; that folder is used instead.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
