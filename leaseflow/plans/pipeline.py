@@ -14,13 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leaseflow.operators import cleaning, exposure, reports
 from leaseflow.operators.versions import CURRENT_STATE_COLUMNS, RECENCY
 from leaseflow.plans.cleaning_queries import clean_agreements, read_agreement_export
 from leaseflow.plans.sql_parts import CLEANED_EXPORT_SQL, EXPORT_ROWS_SQL
-from leaseflow.schemas import AGREEMENTS, EXPORT, FLAG_COLUMNS
+from leaseflow.schemas import AGREEMENTS, CLEANED_EXPORT
 from leaseflow.sources import sinks
 from leaseflow.sources.database import extract_stored_table
 from leaseflow.sources.export import read_export_csv
@@ -28,13 +27,7 @@ from leaseflow.sources.keyed_table import KeyedLatestTable
 from leaseflow.storage import output_dir
 from leaseflow.tables import table_path
 
-PROCESSED_SCHEMA = T.StructType(
-    [
-        T.StructField(f.name, T.DateType() if f.name in ("start_date", "end_date") else f.dataType)
-        for f in EXPORT.fields
-    ]
-    + [T.StructField(c, T.BooleanType()) for c in FLAG_COLUMNS]
-)
+PROCESSED_SCHEMA = CLEANED_EXPORT
 
 
 @dataclass
@@ -193,8 +186,10 @@ def extract_raw_agreements(spark: SparkSession, folder: str) -> DataFrame:
 
 def agreement_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the cleaned export into the current-state agreements table; returns that table."""
-    table = KeyedLatestTable(outputs_for(spark, folder).current_agreements, "agreement_id", RECENCY)
-    table.apply(clean_agreements(spark, folder), batch_id="full-export")
+    table = KeyedLatestTable(
+        outputs_for(spark, folder).current_agreements, "agreement_id", RECENCY, CLEANED_EXPORT
+    )
+    table.apply(clean_agreements(spark, folder), batch_id=0)
     return table.read(spark).select(*CURRENT_STATE_COLUMNS)
 
 

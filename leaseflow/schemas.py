@@ -81,3 +81,12 @@ TABLE_SCHEMAS = {
     "agreement_export": RAW_EXPORT,
     "loan_payments": PAYMENTS,
 }
+
+# Export lines after cleaning: dates parsed and the three error flags appended.
+CLEANED_EXPORT = T.StructType(
+    [
+        T.StructField(f.name, T.DateType() if f.name in ("start_date", "end_date") else f.dataType)
+        for f in EXPORT.fields
+    ]
+    + [T.StructField(c, T.BooleanType()) for c in FLAG_COLUMNS]
+)

@@ -1,42 +1,38 @@
 """A keyed current-state table that takes merges in any order, exactly once per batch.
 
-Each applied batch is stored as its own partition, named by the batch id and
-replaced whole when the same batch is applied again, so a replayed or resumed
-batch never duplicates rows. The current state is the row with the greatest
-ordering per key over all batches; because that rule does not depend on
-arrival order, applying batches in any order, or twice, gives the same table.
+Batches are kept in a ``BatchLog``; the current state is the row with the
+greatest ordering per key over all batches. Because that rule does not depend
+on arrival order, applying batches in any order, or the same batch twice, gives
+the same table, and a late line never replaces a newer one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leaseflow.operators.versions import latest_per_key
-
-BATCH_COLUMN = "merge_batch"
+from leaseflow.sources.batch_log import BatchLog
 
 
 class KeyedLatestTable:
     """Current state keyed by ``key``; among rows of a key the greatest ``order`` wins."""
 
-    def __init__(self, path: str, key: str, order: tuple[str, ...]):
-        self.path = path
+    def __init__(self, path: str, key: str, order: tuple[str, ...], schema: str | StructType):
         self.key = key
         self.order = order
+        self.log = BatchLog(path, self._latest, schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order)
 
-    def apply(self, rows: DataFrame, batch_id: int | str) -> None:
-        """Merge ``rows`` as batch ``batch_id``; applying the same batch again changes nothing."""
-        reduced = latest_per_key(rows, self.key, self.order)
-        (
-            reduced.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.path)
-        )
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge ``rows`` as batch ``batch_id`` (increasing ids); re-applying a batch changes nothing."""
+        self.log.write(self._latest(rows), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current state: one row per key."""
-        merged = spark.read.parquet(self.path).drop(BATCH_COLUMN)
-        return latest_per_key(merged, self.key, self.order)
+        return self.log.read(spark)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        self.log.compact(spark, upto)

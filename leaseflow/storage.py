@@ -48,3 +48,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """``(name, complete)`` of each sub-folder of ``path``; complete means a ``_SUCCESS`` marker."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        if status.isDirectory():
+            child = status.getPath()
+            out.append((child.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS"))))
+    return out

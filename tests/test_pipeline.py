@@ -12,6 +12,7 @@ from leaseflow.operators import cleaning
 from leaseflow.operators.versions import RECENCY, current_agreements
 from leaseflow.plans import pipeline
 from leaseflow.plans.cleaning_queries import clean_agreements, read_agreement_export
+from leaseflow.schemas import CLEANED_EXPORT
 from leaseflow.sources.export import read_export_csv
 from leaseflow.sources.keyed_table import KeyedLatestTable
 from tests.conftest import table_folder
@@ -97,12 +98,18 @@ def test_upsert_is_order_and_replay_independent(spark, scratch):
     files = [r[0] for r in cleaned.select("export_file").distinct().collect()]
     random.Random(7).shuffle(files)
     groups = [files[i::4] for i in range(4)]
-    table = KeyedLatestTable(os.path.join(scratch, "current"), "agreement_id", RECENCY)
+    table = KeyedLatestTable(os.path.join(scratch, "current"), "agreement_id", RECENCY, CLEANED_EXPORT)
+    expected = _snapshot(current_agreements(cleaned))
     for i, group in enumerate(groups + groups[:1]):
-        table.apply(cleaned.where(F.col("export_file").isin(group)), batch_id=f"b{i}")
+        table.apply(cleaned.where(F.col("export_file").isin(group)), batch_id=i)
+        if i == 1:
+            table.compact(spark, 1)
+    table.apply(cleaned.where(F.col("export_file").isin(groups[2])), batch_id=2)
     merged = table.read(spark).select(*current_agreements(cleaned).columns)
-    assert _snapshot(merged) == _snapshot(current_agreements(cleaned))
+    assert _snapshot(merged) == expected
     assert merged.count() == cleaned.select("agreement_id").distinct().count()
+    table.compact(spark, 4)
+    assert _snapshot(table.read(spark).select(*current_agreements(cleaned).columns)) == expected
     cleaned.unpersist()
 
 

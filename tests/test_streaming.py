@@ -49,8 +49,9 @@ def forget_last_commit(checkpoint: str) -> None:
         os.remove(checksum)
 
 
-def run(start, stream, paths, *extra):
-    query = start(stream, *extra, paths) if extra else start(stream, paths)
+def run(start, stream, paths, *extra, compact_every=None):
+    options = {} if compact_every is None else {"compact_every": compact_every}
+    query = start(stream, *extra, paths, **options) if extra else start(stream, paths, **options)
     query.awaitTermination()
     assert query.exception() is None
 
@@ -69,17 +70,26 @@ EXPORT_JOBS = {
 
 @pytest.mark.parametrize("name", sorted(EXPORT_JOBS))
 def test_export_stream_restarts_exactly(spark, scratch, name):
+    export_stream_case(spark, scratch, name, None)
+
+
+@pytest.mark.parametrize("name", ["errors", "scores", "upsert"])
+def test_export_stream_with_compaction(spark, scratch, name):
+    export_stream_case(spark, scratch, name, 1)
+
+
+def export_stream_case(spark, scratch, name, compact_every):
     start, result, batch = EXPORT_JOBS[name]
     src = os.path.join(scratch, "src")
     names = split_into_files(os.path.join(table_folder("odd"), "agreement_export.parquet"), src)
     paths = jobs.StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
     arrive(names[:2])
-    run(start, export_stream(spark, src, max_files_per_trigger=1), paths)
+    run(start, export_stream(spark, src, max_files_per_trigger=1), paths, compact_every=compact_every)
     if name != "clean":
         forget_last_commit(paths.checkpoint)
     arrive(names[2:])
-    run(start, export_stream(spark, src, max_files_per_trigger=1), paths)
-    run(start, export_stream(spark, src, max_files_per_trigger=1), paths)
+    run(start, export_stream(spark, src, max_files_per_trigger=1), paths, compact_every=compact_every)
+    run(start, export_stream(spark, src, max_files_per_trigger=1), paths, compact_every=compact_every)
     expected = batch(cleaning.clean_agreements(normalise_export(spark.read.parquet(src))))
     got = result(spark, paths)
     assert rows(got.select(*expected.columns)) == rows(expected)
@@ -94,6 +104,15 @@ PAYMENT_JOBS = {
 
 @pytest.mark.parametrize("name", sorted(PAYMENT_JOBS))
 def test_payment_stream_restarts_exactly(spark, scratch, name):
+    payment_stream_case(spark, scratch, name, None)
+
+
+@pytest.mark.parametrize("name", ["late", "last"])
+def test_payment_stream_with_compaction(spark, scratch, name):
+    payment_stream_case(spark, scratch, name, 2)
+
+
+def payment_stream_case(spark, scratch, name, compact_every):
     start, result, _ = PAYMENT_JOBS[name]
     folder = table_folder("odd")
     agreements = spark.read.parquet(os.path.join(folder, "loan_agreements.parquet"))
@@ -102,11 +121,12 @@ def test_payment_stream_restarts_exactly(spark, scratch, name):
     paths = jobs.StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
     extra = () if name == "dedup" else (agreements,)
     arrive(names[:3])
-    run(start, payment_stream(spark, src, max_files_per_trigger=1), paths, *extra)
+    options = {} if name == "dedup" else {"compact_every": compact_every}
+    run(start, payment_stream(spark, src, max_files_per_trigger=1), paths, *extra, **options)
     if name != "dedup":
         forget_last_commit(paths.checkpoint)
     arrive(names[3:])
-    run(start, payment_stream(spark, src, max_files_per_trigger=1), paths, *extra)
+    run(start, payment_stream(spark, src, max_files_per_trigger=1), paths, *extra, **options)
     payments = spark.read.parquet(src)
     if name == "dedup":
         expected = payment_ops.distinct_payments(payments)
