@@ -81,6 +81,30 @@ def late_payment_rate(
     )
 
 
+def late_payment_rate_by_currency(payments: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Payment rows, late rows and late percentage per asset type and currency.
+
+    Currency codes are upper-cased and trimmed so ``eur`` and ``EUR`` fall
+    together; asset type is as stored. Payments are reduced per agreement first.
+    """
+    stats = payment_stats_per_agreement(payments, ("payment_count", "late_count"))
+    dims = agreements.select(
+        "agreement_id", "asset_type", F.upper(F.btrim("currency")).alias("currency")
+    )
+    return (
+        stats.join(dims, "agreement_id")
+        .groupBy("asset_type", "currency")
+        .agg(F.sum("payment_count").alias("payment_count"), F.sum("late_count").alias("late_count"))
+        .select(
+            "asset_type",
+            "currency",
+            F.col("payment_count").cast(T.LongType()).alias("payment_count"),
+            F.col("late_count").cast(T.LongType()).alias("late_count"),
+            _rate_half_up("late_count", "payment_count").alias("late_payment_rate"),
+        )
+    )
+
+
 def customer_last_payment(agreements: DataFrame, payments: DataFrame) -> DataFrame:
     """Latest payment date and payment rows per customer over all of their agreements.
 

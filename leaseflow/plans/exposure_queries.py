@@ -30,6 +30,11 @@ def cleaned_annual_cost(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.annual_cost(clean_agreements(spark, folder))
 
 
+def exposure_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Active agreements, monthly total and yearly cost per currency and asset type."""
+    return exposure.exposure_by_currency(read_table(spark, folder, "loan_agreements"))
+
+
 def annual_cost_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Summed yearly cost and eligible agreements per customer."""
     return exposure.annual_cost_by_customer(read_table(spark, folder, "loan_agreements"))
@@ -54,3 +59,16 @@ SELECT customer_id,
 FROM ({ANNUAL_COST_SQL}) a
 GROUP BY customer_id
 """
+
+EXPOSURE_BY_CURRENCY_SQL = """
+SELECT upper(trim(currency)) AS currency, asset_type,
+       count(*) AS agreement_count,
+       CAST(coalesce(sum(monthly_payment), 0) AS DECIMAL(22,2)) AS total_monthly_payment,
+       CAST(coalesce(sum(CASE WHEN upper(trim(currency)) = 'EUR'
+                              THEN monthly_payment * 12 * CASE asset_type WHEN 'CAR' THEN 0.95
+                                                                          WHEN 'FLEET' THEN 0.90 ELSE 1 END
+                              ELSE 0 END), 0) AS DECIMAL(24,4)) AS total_annual_cost
+FROM loan_agreements
+WHERE lower(status) = 'active'
+GROUP BY upper(trim(currency)), asset_type
+"""

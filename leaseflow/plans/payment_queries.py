@@ -36,6 +36,11 @@ def late_payment_rate(spark: SparkSession, folder: str, min_payments: int = 100)
     )
 
 
+def late_payment_rate_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-payment percentage per asset type and currency."""
+    return ops.late_payment_rate_by_currency(_payments(spark, folder), _agreements(spark, folder))
+
+
 def customer_last_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Latest payment date and payment count per customer."""
     return ops.customer_last_payment(_agreements(spark, folder), _payments(spark, folder))
@@ -139,3 +144,13 @@ WHERE EXISTS (SELECT 1 FROM loan_agreements a
               WHERE a.customer_id = b.customer_id AND a.status = 'active')
   AND (l.last_payment_date IS NULL OR l.last_payment_date < current_date - 90)
 """
+
+LATE_PAYMENT_RATE_BY_CURRENCY_SQL = """
+SELECT a.asset_type, upper(trim(a.currency)) AS currency,
+       count(*) AS payment_count,
+       count(*) FILTER (WHERE p.is_late) AS late_count,
+       ((count(*) FILTER (WHERE p.is_late) * 20000 + count(*)) // (2 * count(*))) / 100.0
+         AS late_payment_rate
+FROM loan_payments p JOIN loan_agreements a ON a.agreement_id = p.agreement_id
+GROUP BY a.asset_type, upper(trim(a.currency))
+"""
