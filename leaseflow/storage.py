@@ -12,6 +12,11 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# Version of the layout of everything written below the shared folder. Streams resume
+# from saved progress, so a release that changes how outputs are laid out must not
+# pick up progress saved by an older layout; bumping this starts fresh folders.
+LAYOUT_VERSION = 2
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -32,7 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, source_folder: str, *parts: str) -> str:
     """Stable output location for results derived from ``source_folder``."""
     tag = hashlib.sha1(source_folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "leaseflow", tag, *parts])
+    return "/".join([shared_dir(spark), "leaseflow", f"layout-{LAYOUT_VERSION}", tag, *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
