@@ -176,7 +176,7 @@ def dormant_customers(
     The last payment spans all of the customer's agreements, closed ones too. A
     payment exactly ``days`` old, or dated after ``as_of``, is recent.
     """
-    reference = F.current_date() if as_of is None else F.lit(as_of).cast(T.DateType())
+    as_of_date = F.current_date() if as_of is None else F.lit(as_of).cast(T.DateType())
     active = agreements.where(F.col("status") == F.lit(active_status)).select("customer_id")
     last_paid = customer_last_payment(agreements, payments).select(
         "customer_id", "last_payment_date"
@@ -187,7 +187,7 @@ def dormant_customers(
         .join(last_paid, "customer_id", "left")
         .where(
             F.col("last_payment_date").isNull()
-            | (F.col("last_payment_date") < F.date_sub(reference, days))
+            | (F.col("last_payment_date") < F.date_sub(as_of_date, days))
         )
     )
 
