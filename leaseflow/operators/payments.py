@@ -177,7 +177,9 @@ def dormant_customers(
     payment exactly ``days`` old, or dated after ``as_of``, is recent.
     """
     as_of_date = F.current_date() if as_of is None else F.lit(as_of).cast(T.DateType())
-    active = agreements.where(F.col("status") == F.lit(active_status)).select("customer_id")
+    active = (
+        agreements.where(F.col("status") == F.lit(active_status)).select("customer_id").distinct()
+    )
     last_paid = customer_last_payment(agreements, payments).select(
         "customer_id", "last_payment_date"
     )

@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 # keys can qualify, which bounds what is collected and broadcast.
 HOT_KEY_SHARE = 0.01
 
+# Most dimension rows of hot keys that are broadcast; above it the hot rows are salted.
+MAX_BROADCAST_ROWS = 100_000
+
+# Number of tasks the rows of the hot keys are spread over when salted.
+SALTS = 64
+
 
 def find_hot_keys(df: DataFrame, key: str, *, share: float = HOT_KEY_SHARE) -> list:
     """Non-null keys holding more than ``share`` of the rows of ``df``.
@@ -41,12 +47,14 @@ def join_splitting_hot_keys(
     hot_keys: list | None = None,
     share: float = HOT_KEY_SHARE,
 ) -> DataFrame:
-    """``big.join(dim, key, how)`` with the rows of hot keys joined by broadcast.
+    """``big.join(dim, key, how)`` with the rows of hot keys kept off a single task.
 
-    ``dim`` must hold few rows per key (a keyed dimension such as agreements),
-    so its rows for the hot keys number at most a few per hot key. ``how`` may be
-    inner, left, left_semi or left_anti: each key's rows are joined on one side
-    of the split only, so the union equals the plain join.
+    The dimension rows of the hot keys are counted first. Within
+    ``MAX_BROADCAST_ROWS`` (a keyed dimension such as agreements has one row per
+    hot key) they are broadcast; beyond it the hot rows of ``big`` are spread
+    over ``SALTS`` salt values and the matching dimension rows are repeated once
+    per salt. ``how`` may be inner, left, left_semi or left_anti: each key's rows
+    are joined on one side of the split only, so the union equals the plain join.
     """
     hot = find_hot_keys(big, key, share=share) if hot_keys is None else hot_keys
     keep_columns = how in ("left_semi", "semi", "left_anti", "anti")
@@ -57,6 +65,19 @@ def join_splitting_hot_keys(
     if not hot:
         return tidy(big.join(dim, key, how))
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_part = big.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    hot_dim = dim.where(is_hot)
+    if hot_dim.count() <= MAX_BROADCAST_ROWS:
+        hot_part = big.where(is_hot).join(F.broadcast(hot_dim), key, how)
+    else:
+        hot_part = _salted_join(big.where(is_hot), hot_dim, key, how)
     cold_part = big.where(~is_hot).join(dim.where(~is_hot), key, how)
     return tidy(hot_part.unionByName(cold_part))
+
+
+def _salted_join(big: DataFrame, dim: DataFrame, key: str, how: str, salts: int = SALTS) -> DataFrame:
+    """Join on ``(key, salt)``: each big row takes a salt from a hash of its values, and
+    every dimension row is repeated once per salt, so a key's rows spread over ``salts`` tasks."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    salted_big = big.withColumn("_salt", salt)
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -149,3 +149,15 @@ def test_agreement_payment_summary_includes_unpaid(spark):
     p = spark.createDataFrame([payment(1, "A", late=True), payment(1, "A", late=True), payment(2, "A", amount=None)], PAYMENTS)
     out = {r.agreement_id: tuple(r)[2:] for r in ops.agreement_payment_summary(a, p).collect()}
     assert out == {"A": (3, Decimal("20.00"), 2, D), "B": (0, Decimal("0.00"), 0, None)}
+
+
+def test_salted_hot_join_equals_plain_join(spark, monkeypatch):
+    from leaseflow.operators import skew
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    dim = spark.createDataFrame([("K", i) for i in range(5)] + [("J", 9)], "k string, v int")
+    big = spark.createDataFrame([("K", i) for i in range(300)] + [("J", 1), (None, 2), ("Z", 3)], "k string, n int")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        split = skew.join_splitting_hot_keys(big, dim, "k", how)
+        plain = big.join(dim, "k", how)
+        assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.select(*split.columns).collect())), how
