@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leaseflow.functions.text import trim_whitespace
 
@@ -25,6 +26,11 @@ DATE_PATTERNS = (
 )
 
 
+# Layouts whose readings of ``ISO_DAY`` text equal Spark's date cast.
+ISO_LAYOUTS = ("yyyy-M-d", "yyyy-MM-dd")
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def layout_shape(pattern: str) -> str:
     """A regular expression matching every text ``pattern`` could parse, and usually little more.
 
@@ -72,9 +78,14 @@ def parse_date(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Co
     value normally costs one regular-expression test per layout and one parse.
     """
     text = trim_whitespace(F.col(c) if isinstance(c, str) else c)
-    return F.coalesce(
-        *[F.when(text.rlike(layout_shape(p)), F.try_to_date(text, p)) for p in patterns]
-    )
+    attempts = [F.when(text.rlike(layout_shape(p)), F.try_to_date(text, p)) for p in patterns]
+    if patterns and patterns[0] in ISO_LAYOUTS:
+        # Text of exactly ten characters in ISO form is read by Spark's built-in date cast,
+        # which gives the first layout's result without a formatter; impossible days are
+        # null there too and fall through to the remaining layouts as before.
+        iso = F.when(text.rlike(ISO_DAY), text.try_cast(T.DateType()))
+        attempts = [iso, *attempts]
+    return F.coalesce(*attempts)
 
 
 def parse_date_unguarded(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
