@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of the rows. At most 1 / share
-# keys can qualify, which bounds what is collected and broadcast.
+# A key is hot when it holds about this share of the rows or more. At most 2 / share
+# keys are reported, which bounds what is collected and broadcast.
 HOT_KEY_SHARE = 0.01
 
 # Most dimension rows of hot keys that are broadcast; above it the hot rows are salted.
@@ -23,18 +23,39 @@ MAX_BROADCAST_ROWS = 100_000
 SALTS = 64
 
 
-def find_hot_keys(df: DataFrame, key: str, *, share: float = HOT_KEY_SHARE) -> list:
-    """Non-null keys holding more than ``share`` of the rows of ``df``.
+# Rows sampled to find hot keys, whatever the size of the table.
+HOT_KEY_SAMPLE_ROWS = 1_000_000
 
-    One aggregation (partial counts per task, then one shuffled row per key and
-    task) followed by a filter; no more than ``1 / share`` keys can pass it.
+
+def find_hot_keys(
+    df: DataFrame,
+    key: str,
+    *,
+    share: float = HOT_KEY_SHARE,
+    sample_rows: int = HOT_KEY_SAMPLE_ROWS,
+    seed: int = 7,
+) -> list:
+    """Non-null keys holding about ``share`` of the rows of ``df`` or more.
+
+    Keys are counted in a sample of about ``sample_rows`` rows, so finding them
+    costs one scan of the key column and an aggregate of the sample. A key is
+    reported when its sampled count exceeds half of what ``share`` would give;
+    with a million sampled rows a key holding 1 % is found with near certainty.
+    The split join is exact for any list of keys, so a missed or extra key
+    changes only how the work is spread, never the result. At most
+    ``2 / share`` keys are returned.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.count()
     if total == 0:
         return []
-    limit = int(1 / share) + 1
-    rows = counts.where(F.col("_n") > F.lit(total * share)).select(key).limit(limit).collect()
+    fraction = min(1.0, sample_rows / total)
+    keys = df.select(key).where(F.col(key).isNotNull())
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=seed)
+    threshold = share * total * fraction / 2
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    limit = int(2 / share) + 1
+    rows = counts.where(F.col("_n") > F.lit(threshold)).select(key).limit(limit).collect()
     return [r[0] for r in rows]
 
 

@@ -161,3 +161,10 @@ def test_salted_hot_join_equals_plain_join(spark, monkeypatch):
         split = skew.join_splitting_hot_keys(big, dim, "k", how)
         plain = big.join(dim, "k", how)
         assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.select(*split.columns).collect())), how
+
+
+def test_sampled_hot_key_detection_finds_a_third(spark):
+    df = spark.range(0, 300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("K%d", "id")).alias("k")
+    )
+    assert find_hot_keys(df, "k", sample_rows=20_000) == ["HOT"]
