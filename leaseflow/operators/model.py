@@ -1,11 +1,14 @@
 """A late-payment model: predict ``is_late`` of a payment from its agreement and borrower.
 
 Features are built once per agreement (codes normalised, term length,
-payment size, borrower segment and country) and joined to payments, splitting
-off hot agreements so no task receives a hot agreement's payments alone.
-Training is Spark ML logistic regression, whose gradient steps are
-tree-aggregated across the cluster. Rows are held out for evaluation by a hash
-of ``payment_id``, so the split does not depend on partitioning.
+payment size, borrower segment and country). Every payment of an agreement
+shares its features, so the training set is one weighted row per agreement
+and label: the log-likelihood over all training payments equals the weighted
+one over these rows, without sampling a single payment. Training is Spark ML
+logistic regression, tree-aggregated across the cluster. Payments are held
+out for evaluation by a hash of ``payment_id``, so the split does not depend on
+partitioning. Scores are computed per agreement and joined to every payment,
+splitting off hot agreements so no task receives a hot agreement's payments alone.
 """
 
 from __future__ import annotations
@@ -48,20 +51,35 @@ def agreement_features(agreements: DataFrame, borrowers: DataFrame) -> DataFrame
     return joined.select("agreement_id", *CATEGORICAL, *NUMERIC)
 
 
-def payment_examples(payments: DataFrame, features: DataFrame) -> DataFrame:
-    """Payments of known agreements with their features and a deterministic hold-out flag."""
-    joined = join_splitting_hot_keys(
-        payments.select("payment_id", "agreement_id", "is_late"), features, "agreement_id"
-    )
+def hold_out(payments: DataFrame) -> DataFrame:
+    """Payments with a deterministic ``held_out`` flag (about one in ``HOLD_OUT_BUCKETS``)."""
     bucket = F.pmod(F.xxhash64(F.col("payment_id")), F.lit(HOLD_OUT_BUCKETS))
-    return joined.withColumn("held_out", bucket == 0).withColumn(
+    return payments.withColumn("held_out", bucket == 0)
+
+
+def training_rows(payments: DataFrame, features: DataFrame) -> DataFrame:
+    """One row per agreement and label over payments not held out, weighted by payment count.
+
+    The grouping combines per task before its shuffle, so a hot agreement costs
+    one row per task; the join then sees one or two rows per agreement.
+    """
+    counts = (
+        hold_out(payments)
+        .where(~F.col("held_out") & F.col("is_late").isNotNull())
+        .groupBy("agreement_id", "is_late")
+        .agg(F.count(F.lit(1)).cast(T.DoubleType()).alias("weight"))
+    )
+    return counts.join(features, "agreement_id").withColumn(
         "label", F.col("is_late").cast(T.DoubleType())
     )
 
 
 def late_payment_pipeline() -> Pipeline:
     indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep") for c in CATEGORICAL
+        StringIndexer(
+            inputCol=c, outputCol=f"{c}_index", handleInvalid="keep", stringOrderType="alphabetAsc"
+        )
+        for c in CATEGORICAL
     ]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in CATEGORICAL],
@@ -71,25 +89,30 @@ def late_payment_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_vector" for c in CATEGORICAL] + list(NUMERIC), outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    model = LogisticRegression(
+        featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.001
+    )
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def fit_late_payment_model(examples: DataFrame) -> PipelineModel:
-    """Train on labelled examples that are not held out."""
-    train = examples.where(~F.col("held_out") & F.col("label").isNotNull())
-    return late_payment_pipeline().fit(train)
+def fit_late_payment_model(training: DataFrame) -> PipelineModel:
+    """Train on weighted per-agreement rows."""
+    return late_payment_pipeline().fit(training)
 
 
-def score_payments(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """``(payment_id, agreement_id, is_late, held_out, late_probability)`` for every example."""
-    scored = model.transform(examples)
-    return scored.select(
-        "payment_id",
-        "agreement_id",
-        "is_late",
-        "held_out",
-        vector_to_array("probability")[1].alias("late_probability"),
+def agreement_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """``(agreement_id, late_probability)`` for every agreement."""
+    return model.transform(features).select(
+        "agreement_id", vector_to_array("probability")[1].alias("late_probability")
+    )
+
+
+def score_payments(payments: DataFrame, scores: DataFrame) -> DataFrame:
+    """``(payment_id, agreement_id, is_late, held_out, late_probability)`` for every payment
+    of a known agreement."""
+    flagged = hold_out(payments.select("payment_id", "agreement_id", "is_late"))
+    return join_splitting_hot_keys(flagged, scores, "agreement_id").select(
+        "payment_id", "agreement_id", "is_late", "held_out", "late_probability"
     )
 
 

@@ -80,10 +80,10 @@ def late_payment_model(spark: SparkSession, folder: str) -> DataFrame:
     measure how well lateness is predicted from agreement and borrower attributes.
     """
     features = model.agreement_features(_agreements(spark, folder), read_table(spark, folder, "borrowers"))
-    examples = model.payment_examples(_payments(spark, folder), features)
-    examples.persist()
-    fitted = model.fit_late_payment_model(examples)
-    return model.score_payments(fitted, examples)
+    features.persist()
+    payments = _payments(spark, folder)
+    fitted = model.fit_late_payment_model(model.training_rows(payments, features))
+    return model.score_payments(payments, model.agreement_scores(fitted, features))
 
 
 def approx_payment_quantiles_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:
