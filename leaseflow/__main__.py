@@ -1,6 +1,6 @@
 """Run one query over a folder of tables and write or show its result.
 
-    spark-submit -m leaseflow payment_queries:late_payment_rate /data/portfolio --out /data/out/late_rate
+    spark-submit --py-files leaseflow.zip leaseflow/__main__.py payment_queries:late_payment_rate /data/portfolio --out /data/out/late_rate
     python -m leaseflow exposure_queries:risk_scoring_job /data/portfolio --show 20
 
 The query is ``module:function`` inside ``leaseflow.plans`` (or ``streaming.queries:...``).
