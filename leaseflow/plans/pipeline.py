@@ -99,10 +99,9 @@ def write_run_summary(counts: DataFrame, scores: DataFrame, path: str) -> None:
     head += [f"  {k}: {v}" for k, v in values if k != "total_records"]
     head += ["", "Risk-score aggregates:"]
     header, body = reports.text_table_lines(scores, ["customer_id"], first_line_no=len(head) + 2)
-    fixed = [(i + 1, t) for i, t in enumerate(head)] + [(len(head) + 1, header)]
-    spark = scores.sparkSession
-    lines = spark.createDataFrame(fixed, "line_no bigint, line string").unionByName(body)
-    sinks.write_lines(lines, path, ["line_no"])
+    fixed = [("summary", i + 1, t) for i, t in enumerate(head)] + [("summary", len(head) + 1, header)]
+    lines = reports.fixed_lines(scores.sparkSession, fixed).select("line_no", "line").unionByName(body)
+    sinks.write_placed_lines(lines, path)
 
 
 def run_pipeline(
