@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaseflow.functions.text import trim_whitespace
+from leaseflow.functions.text import WHITESPACE, sql_name, sql_string, trim_whitespace
 
 # Accepted date layouts, tried in this order; the first that reads the whole text as a real
 # day wins. Month-first comes before day-first, so 01/02/2022 is 2 January.
@@ -77,7 +77,9 @@ def parse_date(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Co
     exception. Each layout is therefore only tried on text of its shape, so a
     value normally costs one regular-expression test per layout and one parse.
     """
-    text = trim_whitespace(F.col(c) if isinstance(c, str) else c)
+    if isinstance(c, str):
+        return F.expr(parse_date_sql(c, patterns))
+    text = trim_whitespace(c)
     attempts = [F.when(text.rlike(layout_shape(p)), F.try_to_date(text, p)) for p in patterns]
     if patterns and patterns[0] in ISO_LAYOUTS:
         # Text of exactly ten characters in ISO form is read by Spark's built-in date cast,
@@ -88,6 +90,22 @@ def parse_date(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Co
     return F.coalesce(*attempts)
 
 
+def parse_date_sql(name: str, patterns: tuple[str, ...] = DATE_PATTERNS) -> str:
+    """The expression of ``parse_date`` for column ``name`` as Spark SQL text.
+
+    Building it as one expression costs one call into the JVM instead of several
+    per layout.
+    """
+    text = f"btrim(CAST({sql_name(name)} AS STRING), {sql_string(WHITESPACE)})"
+    attempts = [
+        f"CASE WHEN {text} RLIKE {sql_string(layout_shape(p))} THEN try_to_date({text}, {sql_string(p)}) END"
+        for p in patterns
+    ]
+    if patterns and patterns[0] in ISO_LAYOUTS:
+        attempts.insert(0, f"CASE WHEN {text} RLIKE {sql_string(ISO_DAY)} THEN try_cast({text} AS DATE) END")
+    return f"coalesce({', '.join(attempts)})"
+
+
 def parse_date_unguarded(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
     """The same parse without shape tests: every layout is attempted in turn."""
     text = trim_whitespace(F.col(c) if isinstance(c, str) else c)

@@ -22,10 +22,35 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal; quotes, backslashes and control characters escaped."""
+    out = []
+    for ch in value:
+        if ch in "\\'":
+            out.append("\\" + ch)
+        elif ord(ch) < 0x20:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a quoted Spark SQL column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_if_missing(c: str | Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """The field, or null when it is exactly one of the missing-value tokens."""
-    col = _col(c)
-    return F.when(col.isin(*tokens), F.lit(None).cast(T.StringType())).otherwise(col)
+    """The field as text, or null when it is exactly one of the missing-value tokens.
+
+    Given a column name, the test is built as one SQL expression, so creating
+    it costs one call into the JVM rather than one per token.
+    """
+    if isinstance(c, str):
+        text = f"CAST({sql_name(c)} AS STRING)"
+        listed = ", ".join(sql_string(t) for t in tokens)
+        return F.expr(f"CASE WHEN {text} IN ({listed}) THEN NULL ELSE {text} END")
+    return F.when(c.isin(*tokens), F.lit(None).cast(T.StringType())).otherwise(c)
 
 
 def trim_whitespace(c: str | Column) -> Column:

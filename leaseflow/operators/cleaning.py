@@ -28,12 +28,8 @@ def normalise_status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", F.lower("status"))
 
 
-def parse_dates(df: DataFrame, patterns: tuple[str, ...] = DATE_PATTERNS) -> DataFrame:
-    """Turn ``start_date`` and ``end_date`` into DATE columns.
-
-    Text is parsed with the first matching layout in ``patterns``; failures are
-    null. Columns that are already dates pass through, timestamps lose their time.
-    """
+def _parsed_dates(df: DataFrame, patterns: tuple[str, ...]) -> dict:
+    """Expressions turning the date columns into DATE; columns already dates are left out."""
     types = dict(df.dtypes)
     updates = {}
     for name in DATE_COLUMNS:
@@ -43,7 +39,17 @@ def parse_dates(df: DataFrame, patterns: tuple[str, ...] = DATE_PATTERNS) -> Dat
         if kind.startswith("timestamp"):
             updates[name] = F.to_date(name)
         else:
-            updates[name] = parse_date(F.col(name).cast(T.StringType()), patterns)
+            updates[name] = parse_date(name, patterns)
+    return updates
+
+
+def parse_dates(df: DataFrame, patterns: tuple[str, ...] = DATE_PATTERNS) -> DataFrame:
+    """Turn ``start_date`` and ``end_date`` into DATE columns.
+
+    Text is parsed with the first matching layout in ``patterns``; failures are
+    null. Columns that are already dates pass through, timestamps lose their time.
+    """
+    updates = _parsed_dates(df, patterns)
     return df.withColumns(updates) if updates else df
 
 
@@ -76,12 +82,12 @@ def fill_customer_id(df: DataFrame, placeholder: str = UNKNOWN_CUSTOMER) -> Data
     return df.withColumn("customer_id", F.coalesce(F.col("customer_id"), F.lit(placeholder)))
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
+def _payment_without_nan(df: DataFrame) -> dict:
     """Floating payments: NaN means missing, as it does for decimal input."""
     if dict(df.dtypes).get("monthly_payment") in ("double", "float"):
         payment = F.col("monthly_payment")
-        return df.withColumn("monthly_payment", F.when(~F.isnan(payment), payment))
-    return df
+        return {"monthly_payment": F.when(~F.isnan(payment), payment)}
+    return {}
 
 
 def clean_agreements(
@@ -89,14 +95,18 @@ def clean_agreements(
     *,
     csv_path: str | None = None,
     spark: SparkSession | None = None,
+    patterns: tuple[str, ...] = DATE_PATTERNS,
 ) -> DataFrame:
     """Clean agreement rows and append the three error flags, keeping every row.
 
-    Steps, in order: upper-case currency, lower-case status, parse dates, flag
-    date errors, flag date-logic errors, flag payment errors, fill missing
-    customer ids. Extra columns are carried through. ``df`` wins over
-    ``csv_path``; with neither, a ``ValueError`` is raised. Cleaning an already
-    cleaned frame changes nothing.
+    Steps: upper-case currency, lower-case status, parse dates, fill missing
+    customer ids, then flag date errors, date-logic errors and payment errors,
+    exactly as the single-step functions of this module do. Extra columns are
+    carried through. ``df`` wins over ``csv_path``; with neither, a
+    ``ValueError`` is raised. Cleaning an already cleaned frame changes nothing.
+
+    The steps are built as two projections rather than a chain of ten, which
+    keeps planning cheap; Spark compiles both into one stage either way.
     """
     if df is None:
         if csv_path is None:
@@ -104,15 +114,22 @@ def clean_agreements(
         from leaseflow.sources.export import read_export_csv
 
         df = read_export_csv(spark or SparkSession.active(), csv_path)
-    return (
-        df.transform(_nan_to_null)
-        .transform(normalise_currency)
-        .transform(normalise_status)
-        .transform(parse_dates)
-        .transform(flag_date_errors)
-        .transform(flag_date_logic_errors)
-        .transform(flag_payment_errors)
-        .transform(fill_customer_id)
+    normalised = df.withColumns(
+        {
+            **_payment_without_nan(df),
+            "currency": F.upper("currency"),
+            "status": F.lower("status"),
+            **_parsed_dates(df, patterns),
+            "customer_id": F.coalesce(F.col("customer_id"), F.lit(UNKNOWN_CUSTOMER)),
+        }
+    )
+    start, end, payment = F.col("start_date"), F.col("end_date"), F.col("monthly_payment")
+    return normalised.withColumns(
+        {
+            "has_date_error": start.isNull() | end.isNull(),
+            "has_date_logic_error": F.coalesce(end <= start, F.lit(False)),
+            "has_payment_error": F.coalesce(payment <= 0, F.lit(False)),
+        }
     )
 
 

@@ -23,7 +23,7 @@ def normalise_export(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -
     """
     out = []
     for name in AGREEMENT_FIELDS:
-        value = null_if_missing(F.col(name).cast(T.StringType()), tokens)
+        value = null_if_missing(name, tokens)
         if name == "monthly_payment":
             value = parse_money(value, MONEY)
         out.append(value.alias(name))

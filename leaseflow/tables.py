@@ -13,13 +13,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a stored table by name, projecting its declared columns in order.
+    """Read a stored table by name with its declared schema.
 
     Parquet binds columns by name, so extra or reordered columns in the files do
-    not shift values. The projection lets Catalyst prune everything else.
+    not shift values, and giving the schema spares reading file footers to
+    infer it. Tables without a declared schema are read as they are.
     """
-    df = spark.read.parquet(table_path(folder, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*schema.fieldNames())
+        return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(schema).parquet(table_path(folder, name))

@@ -66,3 +66,18 @@ def test_custom_layout_list(spark):
     out = [r.d for r in df.select(parse_date("s", ("d.M.yyyy",)).alias("d")).collect()]
     assert str(out[0]) == "2022-01-15" and out[1] is None
     assert df.select(F.count("s")).first()[0] == 2
+
+
+def test_sql_text_form_equals_column_form(spark):
+    df = spark.createDataFrame([(t,) for t in candidates(1500, seed=5)], "s string")
+    both = df.select(parse_date("s").alias("by_name"), parse_date(F.col("s")).alias("by_column"))
+    assert both.where(~F.col("by_name").eqNullSafe(F.col("by_column"))).count() == 0
+
+
+def test_missing_tokens_by_name_and_by_column(spark):
+    from leaseflow.functions.text import MISSING_TOKENS, null_if_missing
+
+    df = spark.createDataFrame([(t,) for t in [*MISSING_TOKENS, "na", " NA", "x", None, "it's", "a\\b"]], "s string")
+    out = df.select(null_if_missing("s").alias("a"), null_if_missing(F.col("s")).alias("b")).collect()
+    assert all(r.a == r.b for r in out)
+    assert sum(r.a is None for r in out) == len(MISSING_TOKENS) + 1
