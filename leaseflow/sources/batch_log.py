@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from leaseflow.storage import list_subfolders, path_exists
 
@@ -26,10 +26,15 @@ BATCH_COLUMN = "log_batch"
 
 
 class BatchLog:
-    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame], empty_schema: str | StructType):
+    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame], schema: str | StructType):
         self.path = path.rstrip("/")
         self.combine = combine
-        self.empty_schema = empty_schema
+        self.schema = schema
+
+    def _struct(self, spark: SparkSession) -> StructType:
+        if isinstance(self.schema, StructType):
+            return self.schema
+        return spark.createDataFrame([], self.schema).schema
 
     @property
     def batches_path(self) -> str:
@@ -60,7 +65,8 @@ class BatchLog:
     def _rows(self, spark: SparkSession, after: int | None, upto: int | None = None) -> DataFrame | None:
         if not path_exists(spark, self.batches_path):
             return None
-        rows = spark.read.parquet(self.batches_path)
+        schema = StructType([*self._struct(spark).fields, StructField(BATCH_COLUMN, LongType())])
+        rows = spark.read.schema(schema).parquet(self.batches_path)
         if after is not None:
             rows = rows.where(F.col(BATCH_COLUMN) > after)
         if upto is not None:
@@ -73,12 +79,12 @@ class BatchLog:
             snapshot = None
         parts = []
         if snapshot is not None:
-            parts.append(spark.read.parquet(f"{self.snapshots_path}/upto={snapshot}"))
+            parts.append(spark.read.schema(self._struct(spark)).parquet(f"{self.snapshots_path}/upto={snapshot}"))
         later = self._rows(spark, snapshot, upto)
         if later is not None:
             parts.append(later)
         if not parts:
-            return spark.createDataFrame([], self.empty_schema)
+            return spark.createDataFrame([], self._struct(spark))
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
