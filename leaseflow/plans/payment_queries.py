@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaseflow.operators import model
 from leaseflow.operators import payments as ops
@@ -78,12 +79,17 @@ def late_payment_model(spark: SparkSession, folder: str) -> DataFrame:
 
     Held-out rows (``held_out``) were not used for training, so their scores
     measure how well lateness is predicted from agreement and borrower attributes.
+    With no labelled payment to learn from, every score is null.
     """
     features = model.agreement_features(_agreements(spark, folder), read_table(spark, folder, "borrowers"))
     features.persist()
     payments = _payments(spark, folder)
-    fitted = model.fit_late_payment_model(model.training_rows(payments, features))
-    return model.score_payments(payments, model.agreement_scores(fitted, features))
+    training = model.training_rows(payments, features)
+    if training.isEmpty():
+        scores = features.select("agreement_id", F.lit(None).cast("double").alias("late_probability"))
+    else:
+        scores = model.agreement_scores(model.fit_late_payment_model(training), features)
+    return model.score_payments(payments, scores)
 
 
 def approx_payment_quantiles_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:
