@@ -36,37 +36,11 @@ def read_export_table(spark: SparkSession, path: str) -> DataFrame:
     return normalise_export(spark.read.parquet(path))
 
 
-def _csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Header line of every CSV file below ``path``, read through the Hadoop file system.
+# Widest CSV line read; columns beyond it would be ignored.
+MAX_CSV_COLUMNS = 64
 
-    Only the first line of each file is read; the data itself is read by tasks.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    files = []
-    for status in fs.globStatus(root) or []:
-        if status.isDirectory():
-            it = fs.listFiles(status.getPath(), True)
-            while it.hasNext():
-                files.append(it.next().getPath())
-        else:
-            files.append(status.getPath())
-    headers: dict[str, list[str]] = {}
-    for p in files:
-        name = p.getName()
-        if name.startswith((".", "_")):
-            continue
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-        try:
-            line = reader.readLine()
-        finally:
-            reader.close()
-        if line is None:
-            continue
-        headers.setdefault(line.lstrip("﻿").rstrip("\r"), []).append(p.toString())
-    return headers
+# Most files whose header rows are broadcast to the tasks reading their lines.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def read_export_csv(
@@ -78,47 +52,52 @@ def read_export_csv(
 ) -> DataFrame:
     """Read export CSV files (a file, folder or glob) binding columns by header name.
 
-    Files are grouped by their header line; each group is read with an all-text
-    schema in that header's order, so a file with reordered columns still lands
-    its values in the right fields. Blank fields stay empty text until the
-    missing-token step nulls them. When the files carry no ``export_file``
-    column, the source file name is recorded in it.
+    Every line is read positionally together with the name of its file. Lines
+    naming all eight agreement fields are headers; each file keeps its header
+    as an array, and each value is taken from the position its column name has
+    in its own file's header. Files with reordered columns therefore land their
+    values in the right fields, all without reading anything on the Spark
+    driver. One header row per file is joined to the lines by broadcast while
+    the number of files is within ``MAX_BROADCAST_FILES``. A file without a
+    header line fails the job instead of losing its rows. When the files carry
+    no ``export_file`` column, the source file name is recorded in it.
     """
-    groups = _csv_headers(spark, path)
-    if not groups:
-        raise FileNotFoundError(f"no CSV files under {path}")
-    frames = []
-    for header, files in groups.items():
-        names = [h.strip().strip('"') for h in next(_split_header(header))]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", True)
-            .option("nullValue", None)
-            .option("emptyValue", "")
-            .option("mode", "FAILFAST")
-            .csv(files)
-        )
-        missing = [c for c in AGREEMENT_FIELDS if c not in names]
-        if missing:
-            raise ValueError(f"export files lack columns {missing}: {files[:3]}")
-        if source_file_column and source_file_column not in names:
-            df = df.withColumn(source_file_column, F.input_file_name())
-        frames.append(df)
-    merged = frames[0]
-    for other in frames[1:]:
-        merged = merged.unionByName(other, allowMissingColumns=True)
-    if "line_no" in merged.columns:
-        merged = merged.withColumn("line_no", F.col("line_no").try_cast(T.IntegerType()))
-    if "exported_at" in merged.columns:
-        merged = merged.withColumn(
-            "exported_at", F.col("exported_at").try_cast(T.TimestampType())
-        )
-    return normalise_export(merged, tokens)
-
-
-def _split_header(line: str):
-    import csv
-
-    return csv.reader([line])
+    positional = T.StructType(
+        [T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_COLUMNS)]
+    )
+    lines = (
+        spark.read.schema(positional)
+        .option("header", False)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+        .withColumn("_file", F.input_file_name())
+    )
+    values = F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)])
+    trimmed = F.transform(values, lambda v: F.btrim(v))
+    is_header = F.lit(True)
+    for name in AGREEMENT_FIELDS:
+        is_header = is_header & F.array_contains(trimmed, F.lit(name))
+    # array_contains is null, not false, for an array holding nulls and no match.
+    is_header = F.coalesce(is_header, F.lit(False))
+    headers = lines.where(is_header).groupBy("_file").agg(F.first(trimmed).alias("_header"))
+    if headers.count() <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
+    rows = lines.where(~is_header).join(headers, "_file", "left")
+    missing = F.raise_error(F.concat(F.lit("CSV file has no header line: "), F.col("_file")))
+    rows = rows.withColumn("_header", F.when(F.col("_header").isNull(), missing).otherwise(F.col("_header")))
+
+    def field(name: str):
+        position = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+        return F.when(position > 0, F.element_at(values, position))
+
+    present = list(AGREEMENT_FIELDS) + [c for c in EXPORT_LINEAGE_FIELDS]
+    out = rows.select(*[field(name).alias(name) for name in present], "_file")
+    if source_file_column:
+        out = out.withColumn(source_file_column, F.coalesce(F.col(source_file_column), F.col("_file")))
+    out = out.drop("_file")
+    out = out.withColumn("line_no", F.col("line_no").try_cast(T.IntegerType())).withColumn(
+        "exported_at", F.col("exported_at").try_cast(T.TimestampType())
+    )
+    return normalise_export(out, tokens)

@@ -122,3 +122,28 @@ def test_late_line_never_overwrites_newer(spark):
               "monthly_payment double, currency string, status string, export_file string, line_no int, exported_at timestamp")
     current = current_agreements(cleaning.clean_agreements(spark.createDataFrame(rows, schema))).first()
     assert current.status == "closed"
+
+
+def test_csv_round_trip_with_reordered_files(spark, scratch):
+    raw = spark.read.parquet(os.path.join(table_folder("sf0.01"), "agreement_export.parquet"))
+    options = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    src = os.path.join(scratch, "exports")
+    half = raw.where(F.col("line_no") % 2 == 0)
+    raw.exceptAll(half).repartition(3).write.options(**options).csv(os.path.join(src, "plain"))
+    half.select(*reversed(raw.columns)).repartition(2).write.options(**options).csv(os.path.join(src, "reordered"))
+    got = read_export_csv(spark, os.path.join(src, "*"))
+    expected = read_agreement_export(spark, table_folder("sf0.01"))
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_csv_file_without_header_fails(spark, scratch):
+    src = os.path.join(scratch, "noheader")
+    os.makedirs(src)
+    _write(os.path.join(src, "a.csv"),
+           "agreement_id,customer_id,asset_type,start_date,end_date,monthly_payment,currency,status\n"
+           "LN-1,C1,CAR,2022-01-01,2025-01-01,1.00,EUR,active\n")
+    _write(os.path.join(src, "b.csv"), "LN-2,C2,CAR,2022-01-01,2025-01-01,2.00,EUR,active\n")
+    with pytest.raises(Exception, match="no header line"):
+        read_export_csv(spark, src).collect()
