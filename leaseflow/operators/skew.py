@@ -3,8 +3,9 @@
 A shuffle join sends every row of a key to one task, so a key holding a third
 of a table would leave one task with a third of the work. Where a join cannot
 be preceded by an aggregation, the rows of such hot keys are split off and
-joined against a broadcast copy of the matching dimension rows, while the rest
-of the data takes an ordinary shuffle join.
+joined against a broadcast copy of the matching dimension rows (or, when those
+are too many to broadcast, spread over several salted tasks), while the rest of
+the data takes an ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ MAX_BROADCAST_ROWS = 100_000
 # Number of tasks the rows of the hot keys are spread over when salted.
 SALTS = 64
 
-
 # Rows sampled to find hot keys, whatever the size of the table.
 HOT_KEY_SAMPLE_ROWS = 1_000_000
 

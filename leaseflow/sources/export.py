@@ -39,8 +39,10 @@ def read_export_table(spark: SparkSession, path: str) -> DataFrame:
 # Widest CSV line read; columns beyond it would be ignored.
 MAX_CSV_COLUMNS = 64
 
-# Most files whose header rows are broadcast to the tasks reading their lines.
-MAX_BROADCAST_FILES = 1_000_000
+# Most files whose header rows are broadcast to the tasks reading their lines
+# (about a kilobyte each). Beyond it the headers are joined by a shuffle, which is
+# balanced because so many files are each small.
+MAX_BROADCAST_FILES = 50_000
 
 
 def read_export_csv(
@@ -52,47 +54,43 @@ def read_export_csv(
 ) -> DataFrame:
     """Read export CSV files (a file, folder or glob) binding columns by header name.
 
-    Every line is read positionally together with the name of its file. Lines
-    naming all eight agreement fields are headers; each file keeps its header
-    as an array, and each value is taken from the position its column name has
-    in its own file's header. Files with reordered columns therefore land their
-    values in the right fields, all without reading anything on the Spark
-    driver. One header row per file is joined to the lines by broadcast while
-    the number of files is within ``MAX_BROADCAST_FILES``. A file without a
+    The files are read once, line by line, with the name of each line's file.
+    A line containing all eight agreement field names is a header; each file's
+    header becomes an array of names, and every other line is parsed as CSV
+    and each value taken from the position its column name has in its own
+    file's header. Files with reordered columns therefore land their values in
+    the right fields, and nothing is read on the Spark driver. A file without a
     header line fails the job instead of losing its rows. When the files carry
     no ``export_file`` column, the source file name is recorded in it.
     """
-    positional = T.StructType(
-        [T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_COLUMNS)]
-    )
-    lines = (
-        spark.read.schema(positional)
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-        .withColumn("_file", F.input_file_name())
-    )
-    values = F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)])
-    trimmed = F.transform(values, lambda v: F.btrim(v))
+    lines = spark.read.text(path).withColumn("_file", F.input_file_name())
     is_header = F.lit(True)
     for name in AGREEMENT_FIELDS:
-        is_header = is_header & F.array_contains(trimmed, F.lit(name))
-    # array_contains is null, not false, for an array holding nulls and no match.
-    is_header = F.coalesce(is_header, F.lit(False))
-    headers = lines.where(is_header).groupBy("_file").agg(F.first(trimmed).alias("_header"))
+        is_header = is_header & F.col("value").contains(name)
+    names = F.transform(
+        F.split(F.col("value"), ","), lambda v: F.btrim(F.regexp_replace(v, r'^\s*"|"\s*$', ""))
+    )
+    headers = lines.where(is_header).groupBy("_file").agg(F.first(names).alias("_header"))
     if headers.count() <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
-    rows = lines.where(~is_header).join(headers, "_file", "left")
+
+    ddl = ", ".join(f"_c{i} STRING" for i in range(MAX_CSV_COLUMNS))
+    csv_options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = F.from_csv(F.col("value"), ddl, csv_options)
+    values = F.array(*[parsed[f"_c{i}"] for i in range(MAX_CSV_COLUMNS)])
+    rows = (
+        lines.where(~is_header & (F.length("value") > 0))
+        .join(headers, "_file", "left")
+        .select(values.alias("_values"), "_header", "_file")
+    )
     missing = F.raise_error(F.concat(F.lit("CSV file has no header line: "), F.col("_file")))
-    rows = rows.withColumn("_header", F.when(F.col("_header").isNull(), missing).otherwise(F.col("_header")))
+    header = F.when(F.col("_header").isNull(), missing).otherwise(F.col("_header"))
 
     def field(name: str):
-        position = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        return F.when(position > 0, F.element_at(values, position))
+        position = F.array_position(header, F.lit(name)).cast("int")
+        return F.when(position > 0, F.element_at(F.col("_values"), position))
 
-    present = list(AGREEMENT_FIELDS) + [c for c in EXPORT_LINEAGE_FIELDS]
+    present = list(AGREEMENT_FIELDS) + list(EXPORT_LINEAGE_FIELDS)
     out = rows.select(*[field(name).alias(name) for name in present], "_file")
     if source_file_column:
         out = out.withColumn(source_file_column, F.coalesce(F.col(source_file_column), F.col("_file")))
