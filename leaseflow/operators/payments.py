@@ -105,6 +105,40 @@ def late_payment_rate_by_currency(payments: DataFrame, agreements: DataFrame) ->
     )
 
 
+def payment_recording_delay(
+    payments: DataFrame, agreements: DataFrame, *, late_after_days: int = 30
+) -> DataFrame:
+    """How long payment records take to arrive after their value date, per asset type.
+
+    Delay is whole days from ``payment_date`` to the date of ``recorded_at``.
+    Per asset type as stored, over payments of known agreements with a value
+    date: record count, records arriving more than ``late_after_days`` late,
+    the longest and the average delay. Sums per agreement come first, so a hot
+    agreement costs one row per task before the join.
+    """
+    delay = F.datediff(F.to_date("recorded_at"), F.col("payment_date"))
+    per_agreement = (
+        payments.where(F.col("payment_date").isNotNull())
+        .groupBy("agreement_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(delay > late_after_days).alias("late_arrivals"),
+            F.max(delay).alias("max_delay"),
+            F.sum(delay.cast(T.LongType())).alias("delay_days"),
+        )
+    )
+    return (
+        per_agreement.join(agreements.select("agreement_id", "asset_type"), "agreement_id")
+        .groupBy("asset_type")
+        .agg(
+            F.sum("records").cast(T.LongType()).alias("record_count"),
+            F.sum("late_arrivals").cast(T.LongType()).alias("late_arrivals"),
+            F.max("max_delay").alias("max_delay_days"),
+            (F.sum("delay_days") / F.sum("records")).alias("avg_delay_days"),
+        )
+    )
+
+
 def customer_last_payment(agreements: DataFrame, payments: DataFrame) -> DataFrame:
     """Latest payment date and payment rows per customer over all of their agreements.
 

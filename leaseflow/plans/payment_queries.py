@@ -42,6 +42,11 @@ def late_payment_rate_by_currency(spark: SparkSession, folder: str) -> DataFrame
     return ops.late_payment_rate_by_currency(_payments(spark, folder), _agreements(spark, folder))
 
 
+def payment_recording_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay of payment records per asset type, with the count arriving over 30 days late."""
+    return ops.payment_recording_delay(_payments(spark, folder), _agreements(spark, folder))
+
+
 def customer_last_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Latest payment date and payment count per customer."""
     return ops.customer_last_payment(_agreements(spark, folder), _payments(spark, folder))
@@ -160,3 +165,15 @@ SELECT a.asset_type, upper(trim(a.currency)) AS currency,
 FROM loan_payments p JOIN loan_agreements a ON a.agreement_id = p.agreement_id
 GROUP BY a.asset_type, upper(trim(a.currency))
 """
+
+PAYMENT_RECORDING_DELAY_SQL = """
+WITH d AS (
+  SELECT a.asset_type, CAST(p.recorded_at AS DATE) - p.payment_date AS delay
+  FROM loan_payments p JOIN loan_agreements a ON a.agreement_id = p.agreement_id
+  WHERE p.payment_date IS NOT NULL)
+SELECT asset_type, count(*) AS record_count,
+       count(*) FILTER (WHERE delay > 30) AS late_arrivals,
+       max(delay) AS max_delay_days,
+       sum(delay) / count(*) AS avg_delay_days
+FROM d GROUP BY asset_type
+"""
