@@ -67,8 +67,9 @@ def read_export_csv(
     is_header = F.lit(True)
     for name in AGREEMENT_FIELDS:
         is_header = is_header & F.col("value").contains(name)
+    header_text = F.regexp_replace(F.col("value"), "^\ufeff", "")
     names = F.transform(
-        F.split(F.col("value"), ","), lambda v: F.btrim(F.regexp_replace(v, r'^\s*"|"\s*$', ""))
+        F.split(header_text, ","), lambda v: F.btrim(F.regexp_replace(v, r'^\s*"|"\s*$', ""))
     )
     headers = lines.where(is_header).groupBy("_file").agg(F.first(names).alias("_header"))
     if headers.count() <= MAX_BROADCAST_FILES:
