@@ -153,7 +153,7 @@ def test_csv_header_with_byte_order_mark_and_quotes(spark, scratch):
     src = os.path.join(scratch, "bom")
     os.makedirs(src)
     _write(os.path.join(src, "a.csv"),
-           "﻿\"agreement_id\",\"customer_id\",asset_type,start_date,end_date,monthly_payment,currency,status\r\n"
+           "\ufeff\"agreement_id\",\"customer_id\",asset_type,start_date,end_date,monthly_payment,currency,status\r\n"
            "LN-1,C1,CAR,2022-01-01,2025-01-01,1.00,EUR,active\r\n")
     row = read_export_csv(spark, src).first()
     assert (row.agreement_id, row.customer_id, row.status) == ("LN-1", "C1", "active")
