@@ -170,6 +170,8 @@ def start_dedup_payments(payments: DataFrame, paths: StreamPaths, trigger: dict
     """Append each payment once; re-deliveries are dropped whenever they arrive.
 
     The ids seen so far live in the streaming state store (one entry per payment).
+    No watermark is used: with one, Spark would also drop records arriving later
+    than the watermark, and a payment recorded late must still be passed on once.
     """
     writer = (
         payments.dropDuplicates(["payment_id"])

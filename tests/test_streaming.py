@@ -136,3 +136,4 @@ def payment_stream_case(spark, scratch, name, compact_every):
         expected = payment_ops.customer_last_payment(agreements, payments)
     got = result(spark, paths)
     assert rows(got.select(*expected.columns)) == rows(expected)
+
