@@ -26,7 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            value = None
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
