@@ -139,6 +139,60 @@ def payment_recording_delay(
     )
 
 
+def _month_index(c: Column) -> Column:
+    """Months since year 0, so consecutive calendar months differ by one."""
+    return F.year(c) * 12 + F.month(c) - 1
+
+
+def payment_schedule_gaps(
+    agreements: DataFrame,
+    payments: DataFrame,
+    *,
+    as_of: dt.date | str | None = None,
+    active_status: str = "active",
+) -> DataFrame:
+    """Active agreements with months in which no payment was dated.
+
+    For each agreement whose status, lower-cased, is ``active`` and whose start
+    date is known, the months run from the start month to the month of the
+    earlier of its end date and ``as_of`` (today by default), both included.
+    ``paid_months`` counts those months holding at least one payment;
+    ``missed_months`` is the rest. Only agreements with a missed month appear.
+    Payments are first reduced to distinct (agreement, month) pairs, which
+    combine per task, so a hot agreement costs one row per month and task.
+    """
+    as_of_date = F.current_date() if as_of is None else F.lit(as_of).cast(T.DateType())
+    month = _month_index
+    active = agreements.where(
+        (F.lower("status") == F.lit(active_status)) & F.col("start_date").isNotNull()
+    ).select(
+        "agreement_id",
+        "customer_id",
+        month(F.col("start_date")).alias("_first"),
+        month(F.least(F.coalesce("end_date", as_of_date), as_of_date)).alias("_last"),
+    ).where(F.col("_last") >= F.col("_first"))
+    paid = (
+        payments.where(F.col("payment_date").isNotNull())
+        .select("agreement_id", month(F.col("payment_date")).alias("_month"))
+        .distinct()
+    )
+    in_range = (active["agreement_id"] == paid["agreement_id"]) & paid["_month"].between(
+        active["_first"], active["_last"]
+    )
+    counted = (
+        active.join(paid, in_range, "left")
+        .groupBy(active["agreement_id"], "customer_id", "_first", "_last")
+        .agg(F.count(paid["_month"]).alias("paid_months"))
+    )
+    return counted.select(
+        "agreement_id",
+        "customer_id",
+        (F.col("_last") - F.col("_first") + 1).cast(T.LongType()).alias("scheduled_months"),
+        "paid_months",
+        (F.col("_last") - F.col("_first") + 1 - F.col("paid_months")).cast(T.LongType()).alias("missed_months"),
+    ).where(F.col("missed_months") > 0)
+
+
 def customer_last_payment(agreements: DataFrame, payments: DataFrame) -> DataFrame:
     """Latest payment date and payment rows per customer over all of their agreements.
 

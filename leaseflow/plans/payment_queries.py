@@ -47,6 +47,13 @@ def payment_recording_delay(spark: SparkSession, folder: str) -> DataFrame:
     return ops.payment_recording_delay(_payments(spark, folder), _agreements(spark, folder))
 
 
+def payment_schedule_gaps(
+    spark: SparkSession, folder: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Active agreements with months since their start in which no payment was dated."""
+    return ops.payment_schedule_gaps(_agreements(spark, folder), _payments(spark, folder), as_of=as_of)
+
+
 def customer_last_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Latest payment date and payment count per customer."""
     return ops.customer_last_payment(_agreements(spark, folder), _payments(spark, folder))
@@ -177,3 +184,28 @@ SELECT asset_type, count(*) AS record_count,
        sum(delay) / count(*) AS avg_delay_days
 FROM d GROUP BY asset_type
 """
+
+PAYMENT_SCHEDULE_GAPS_SQL = """
+WITH active AS (
+  SELECT agreement_id, customer_id,
+         year(start_date) * 12 + month(start_date) - 1 AS first_m,
+         year(least(coalesce(end_date, current_date), current_date)) * 12
+           + month(least(coalesce(end_date, current_date), current_date)) - 1 AS last_m
+  FROM loan_agreements
+  WHERE lower(status) = 'active' AND start_date IS NOT NULL),
+paid AS (
+  SELECT DISTINCT agreement_id, year(payment_date) * 12 + month(payment_date) - 1 AS m
+  FROM loan_payments WHERE payment_date IS NOT NULL),
+counted AS (
+  SELECT a.agreement_id, a.customer_id, a.first_m, a.last_m, count(p.m) AS paid_months
+  FROM active a LEFT JOIN paid p
+    ON p.agreement_id = a.agreement_id AND p.m BETWEEN a.first_m AND a.last_m
+  WHERE a.last_m >= a.first_m
+  GROUP BY a.agreement_id, a.customer_id, a.first_m, a.last_m)
+SELECT agreement_id, customer_id,
+       CAST(last_m - first_m + 1 AS BIGINT) AS scheduled_months,
+       paid_months,
+       CAST(last_m - first_m + 1 - paid_months AS BIGINT) AS missed_months
+FROM counted
+WHERE last_m - first_m + 1 - paid_months > 0
+"""

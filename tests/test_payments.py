@@ -168,3 +168,21 @@ def test_sampled_hot_key_detection_finds_a_third(spark):
         F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("K%d", "id")).alias("k")
     )
     assert find_hot_keys(df, "k", sample_rows=20_000) == ["HOT"]
+
+
+def test_payment_schedule_gaps(spark):
+    a = spark.createDataFrame(
+        [("G", "C1", "CAR", dt.date(2023, 1, 15), dt.date(2023, 6, 30), Decimal("1.00"), "EUR", "active"),
+         ("OUT", "C2", "CAR", dt.date(2023, 1, 1), dt.date(2023, 3, 1), Decimal("1.00"), "EUR", "Active"),
+         ("FULL", "C3", "CAR", dt.date(2023, 1, 1), dt.date(2023, 2, 1), Decimal("1.00"), "EUR", "active"),
+         ("SHUT", "C4", "CAR", dt.date(2023, 1, 1), dt.date(2023, 2, 1), Decimal("1.00"), "EUR", "closed")],
+        AGREEMENTS,
+    )
+    p = spark.createDataFrame(
+        [payment(1, "G", dt.date(2023, 2, 3)), payment(2, "G", dt.date(2023, 2, 20)), payment(3, "G", dt.date(2023, 4, 1)),
+         payment(4, "G", dt.date(2023, 8, 1)), payment(5, "OUT", dt.date(2022, 12, 31)),
+         payment(6, "FULL", dt.date(2023, 1, 9)), payment(7, "FULL", dt.date(2023, 2, 9))],
+        PAYMENTS,
+    )
+    out = {r.agreement_id: tuple(r)[2:] for r in ops.payment_schedule_gaps(a, p, as_of=dt.date(2024, 1, 1)).collect()}
+    assert out == {"G": (6, 2, 4), "OUT": (3, 0, 3)}
