@@ -24,7 +24,7 @@ from leaseflow.sources import sinks
 from leaseflow.sources.database import extract_stored_table
 from leaseflow.sources.export import read_export_csv
 from leaseflow.sources.keyed_table import KeyedLatestTable
-from leaseflow.storage import output_dir
+from leaseflow.storage import output_dir, path_exists
 from leaseflow.tables import table_path
 
 PROCESSED_SCHEMA = CLEANED_EXPORT
@@ -48,13 +48,17 @@ class PipelineOutputs:
     def risk_scores(self) -> str:
         return f"{self.root}/tables/risk_scores"
 
+    @property
+    def agreement_split(self) -> str:
+        return f"{self.root}/tables/agreement_split"
+
     @property
     def valid_agreements(self) -> str:
-        return f"{self.root}/tables/valid_agreements"
+        return f"{self.agreement_split}/quarantined=false"
 
     @property
     def quarantined_agreements(self) -> str:
-        return f"{self.root}/tables/quarantined_agreements"
+        return f"{self.agreement_split}/quarantined=true"
 
     @property
     def asset_type_export(self) -> str:
@@ -147,12 +151,19 @@ def overwrite_processed_agreements(spark: SparkSession, folder: str) -> DataFram
 
 
 def quarantine_flagged_agreements(spark: SparkSession, folder: str) -> DataFrame:
-    """Write valid and flagged cleaned rows to two tables; returns the quarantine table."""
+    """Write valid and flagged cleaned rows to two tables; returns the quarantine table.
+
+    One pass: the cleaned rows are written once, partitioned by whether any error
+    flag is set, which yields the valid table (``quarantined=false``) and the
+    quarantine table (``quarantined=true``) side by side. A rerun replaces both.
+    """
     outputs = outputs_for(spark, folder)
-    valid, quarantined = cleaning.split_quarantine(clean_agreements(spark, folder))
-    sinks.overwrite_table(valid, outputs.valid_agreements)
-    sinks.overwrite_table(quarantined, outputs.quarantined_agreements)
-    return spark.read.parquet(outputs.quarantined_agreements)
+    cleaned = clean_agreements(spark, folder)
+    flagged = cleaned.withColumn("quarantined", cleaning.any_error(cleaned))
+    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(outputs.agreement_split)
+    if not path_exists(spark, outputs.quarantined_agreements):
+        return spark.createDataFrame([], PROCESSED_SCHEMA)
+    return spark.read.schema(PROCESSED_SCHEMA).parquet(outputs.quarantined_agreements)
 
 
 def export_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:

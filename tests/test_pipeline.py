@@ -157,3 +157,15 @@ def test_csv_header_with_byte_order_mark_and_quotes(spark, scratch):
            "LN-1,C1,CAR,2022-01-01,2025-01-01,1.00,EUR,active\r\n")
     row = read_export_csv(spark, src).first()
     assert (row.agreement_id, row.customer_id, row.status) == ("LN-1", "C1", "active")
+
+
+def test_quarantine_split_writes_both_tables_once(spark):
+    folder = table_folder("odd")
+    quarantined = pipeline.quarantine_flagged_agreements(spark, folder)
+    outputs = pipeline.outputs_for(spark, folder)
+    valid = spark.read.parquet(outputs.valid_agreements)
+    cleaned = clean_agreements(spark, folder)
+    assert valid.count() + quarantined.count() == cleaned.count()
+    assert quarantined.where(~(F.col("has_date_error") | F.col("has_date_logic_error") | F.col("has_payment_error"))).count() == 0
+    assert valid.where(F.col("has_date_error") | F.col("has_date_logic_error") | F.col("has_payment_error")).count() == 0
+    assert valid.unionByName(quarantined).exceptAll(cleaned).count() == 0
