@@ -174,12 +174,41 @@ def export_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Record and flag counts of a cleaning run, with the text summary and scores written."""
+    """Record and flag counts of a cleaning run, with the text summary and scores written.
+
+    The export is cleaned once: one aggregation by customer gathers both the
+    exposure sums and the row and flag counts, and the run totals are the sums
+    of those per-customer counts. The per-customer table has one row per
+    customer, so it is kept for its two uses instead of cleaning twice.
+    """
     outputs = outputs_for(spark, folder)
     cleaned = clean_agreements(spark, folder)
-    counts = flag_counts(cleaned)
-    scores = exposure.risk_scores(cleaned, ignore_case=False)
+    flags = cleaning.error_flag_columns(cleaned)
+    counted = (F.col("status") == F.lit("active")) & F.col("monthly_payment").isNotNull()
+    payment = F.when(counted, F.col("monthly_payment"))
+    per_customer = cleaned.groupBy("customer_id").agg(
+        F.sum(payment).alias("_total"),
+        F.count(payment).alias("agreement_count"),
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c)).alias(c) for c in flags],
+    ).persist()
+    total = F.coalesce(F.col("_total"), F.lit(0).cast(per_customer.schema["_total"].dataType))
+    scores = per_customer.select(
+        "customer_id",
+        total.alias("total_exposure"),
+        "agreement_count",
+        F.when(F.col("agreement_count") > 0, total.cast("double") / F.col("agreement_count"))
+        .otherwise(F.lit(0.0))
+        .alias("avg_exposure"),
+    )
+    sums = per_customer.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_records"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in flags],
+    )
+    pairs = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in sums.columns])
+    counts = spark.createDataFrame(sums.select(F.inline(pairs)).collect(), "metric string, value bigint")
     write_run_summary(counts, scores, outputs.run_summary)
+    per_customer.unpersist()
     return counts
 
 

@@ -169,3 +169,17 @@ def test_quarantine_split_writes_both_tables_once(spark):
     assert quarantined.where(~(F.col("has_date_error") | F.col("has_date_logic_error") | F.col("has_payment_error"))).count() == 0
     assert valid.where(F.col("has_date_error") | F.col("has_date_logic_error") | F.col("has_payment_error")).count() == 0
     assert valid.unionByName(quarantined).exceptAll(cleaned).count() == 0
+
+
+def test_run_summary_file_lists_every_score_in_customer_order(spark):
+    from leaseflow.plans.exposure_queries import risk_scoring_job
+
+    folder = table_folder("odd")
+    counts = dict(pipeline.run_summary(spark, folder).collect())
+    with open(glob_one(pipeline.outputs_for(spark, folder).run_summary)) as handle:
+        text = handle.read().splitlines()
+    assert text[1] == f"Total records processed: {counts['total_records']}"
+    start = text.index("Risk-score aggregates:") + 2
+    ids = [line.split()[0] for line in text[start:]]
+    expected = sorted(r.customer_id for r in risk_scoring_job(spark, folder).collect())
+    assert ids == expected
