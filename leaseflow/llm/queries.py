@@ -109,9 +109,8 @@ def held_out(doc_id: Column) -> Column:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.SentenceModel:
     """A model learned from the labelled ones of ``docs`` that are not held out."""
-    labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("label"))
-    texts = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    return toxicity.train(texts.join(labels, F.col("doc_id") == F.col("labelled_id")), label_col="label")
+    learned = docs.where(~held_out(F.col("doc_id")))
+    return toxicity.train(learned, read_table(spark, sf_dir, "labels"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

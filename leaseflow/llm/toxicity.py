@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Training takes at most this many labelled documents, each of at most so many characters.
-TRAIN_DOCS = 12_000
+TRAIN_DOCS = 8_000
 TRAIN_CHARS = 20_000
 FEATURES = 1 << 18
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -134,22 +134,20 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 300, rate: float = 0.
     return model
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", order_by: str = "doc_id") -> SentenceModel:
-    """Fit a model to a bounded sample of ``labelled`` documents (label 1: toxic, 0: not).
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SentenceModel:
+    """Fit a model to a bounded sample of the documents that ``labels`` calls toxic (1) or not (0).
 
-    The sample is ``TRAIN_DOCS`` documents in the order of a hash of ``order_by``, leaving
-    out texts of over ``TRAIN_CHARS`` characters and rows with a null text or label.
-    Without examples of both labels the model scores every sentence near zero.
+    The sample is the first ``TRAIN_DOCS`` documents in the order of a hash of their ids,
+    leaving out texts of over ``TRAIN_CHARS`` characters and rows with a null id, text or
+    label. Without examples of both labels the model scores every sentence near zero.
     """
-    sample = (
-        labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) <= TRAIN_CHARS))
-        .select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("label"), F.xxhash64(order_by).alias("draw"))
-        .orderBy("draw", "text")
-        .limit(TRAIN_DOCS)
-        .select("text", "label")
-        .toPandas()
-    )
-    return fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=bool))
+    short = docs.where(F.length(text_col) <= TRAIN_CHARS).select(F.col(id_col).alias("id"))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("label"))
+    # Only ids and labels are shuffled and ranked; texts are read for the chosen ones.
+    chosen = short.join(known, "id").withColumn("draw", F.xxhash64("id")).orderBy("draw", "id").limit(TRAIN_DOCS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "id").select("text", "label", "draw").toPandas().sort_values(["draw", "text"])
+    return fit(sample["text"].dropna().tolist(), sample.loc[sample["text"].notna(), "label"].to_numpy(dtype=bool))
 
 
 def toxicity(text: Column, model: SentenceModel, sentence_threshold: float = 0.5) -> Column:

@@ -30,7 +30,7 @@ def test_scores_and_sentences_of_unseen_documents(spark):
     draw = random.Random(3)
     made = [(i, *sentences(draw, i % 4 == 0), int(i % 4 == 0)) for i in range(1200)]
     docs = spark.createDataFrame([(i, t, y, "clash") for i, t, _, y in made], "doc_id long, text string, toxic int, score string")
-    model = train(docs.where("doc_id < 900"))
+    model = train(docs.where("doc_id < 900"), docs.select("doc_id", "toxic"))
     unseen = docs.where("doc_id >= 900")
     found = {r.doc_id: r.found for r in unseen.select("doc_id", toxicity(F.col("text"), model).alias("found")).collect()}
     right = [(f.score >= 0.5) == (i % 4 == 0) for i, f in found.items()]
@@ -46,10 +46,10 @@ def test_scores_and_sentences_of_unseen_documents(spark):
 def test_nothing_to_learn_from_and_odd_texts(spark):
     assert fit([], np.array([], dtype=bool)).weights.sum() == fit(["a"], np.array([True])).weights.sum() == 0
     docs = spark.createDataFrame([(1, None, None), (None, "", 1), (2, "!?.", 0), (3, "fine " * 300_000, 0)], "doc_id long, text string, toxic int")
-    model = train(docs)
+    model = train(docs, docs)
     rows = docs.select(toxicity(F.col("text"), model).alias("found")).collect()
     assert [r.found.score for r in rows[:3]] == [0, 0, 0] and rows[3].found.score < 0.5
-    assert drop_toxic(docs.limit(0), train(docs.limit(0))).count() == 0
+    assert drop_toxic(docs.limit(0), train(docs.limit(0), docs)).count() == 0
 
 
 def test_held_out_labels(spark):
