@@ -34,7 +34,7 @@ ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def layout_shape(pattern: str) -> str:
     """A regular expression matching every text ``pattern`` could parse, and usually little more.
 
-    Numeric fields become digit runs (years may carry a sign), month names become
+    Numeric fields, or several in a row, become digit runs (years may carry a sign), month names become
     runs of non-digits, quoted text and other characters stay literal, and
     optional sections become optional groups.
     """
@@ -55,7 +55,9 @@ def layout_shape(pattern: str) -> str:
             j = i
             while j < len(pattern) and pattern[j] == ch:
                 j += 1
-            if ch in "MLE" and j - i >= 3:
+            if out[-1].endswith(r"\d+") and not (ch in "MLE" and j - i >= 3):
+                pass  # fields that touch share one run: several would be tried in every split
+            elif ch in "MLE" and j - i >= 3:
                 out.append(r"[^\s\d]+")
             elif ch in "yuY":
                 out.append(r"[+-]?\d+")

@@ -111,19 +111,14 @@ def annual_cost_by_customer(
 def exposure_by_currency(df: DataFrame, *, active_status: str = "active") -> DataFrame:
     """Active agreements, their monthly total and yearly cost per currency and asset type.
 
-    Status is matched ignoring case; currency codes are upper-cased and trimmed.
-    The yearly cost follows the pricing rule on the normalised codes, so only
-    euro rows carry a cost.
+    Status and currency are matched trimmed and ignoring case. The yearly cost is twelve
+    monthly payments in the currency itself, without the discounts that only apply to euros.
     """
-    active = df.where(F.lower("status") == F.lit(active_status)).select(
-        "asset_type",
-        F.upper(F.btrim("currency")).alias("currency"),
-        "monthly_payment",
-        F.lit(active_status).alias("status"),
+    active = df.where(F.lower(F.btrim("status")) == F.lit(active_status)).select(
+        "asset_type", F.upper(F.btrim("currency")).alias("currency"), "monthly_payment"
     )
-    priced = annual_cost(active)
-    return priced.groupBy("currency", "asset_type").agg(
+    return active.groupBy("currency", "asset_type").agg(
         F.count(F.lit(1)).alias("agreement_count"),
         F.coalesce(F.sum("monthly_payment"), F.lit(0)).cast(T.DecimalType(22, 2)).alias("total_monthly_payment"),
-        F.coalesce(F.sum("annual_cost"), F.lit(0)).cast(ANNUAL_COST_TOTAL).alias("total_annual_cost"),
+        F.coalesce(12 * F.sum("monthly_payment"), F.lit(0)).cast(ANNUAL_COST_TOTAL).alias("total_annual_cost"),
     )

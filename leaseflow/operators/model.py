@@ -75,12 +75,12 @@ def training_rows(payments: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def late_payment_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(
-            inputCol=c, outputCol=f"{c}_index", handleInvalid="keep", stringOrderType="alphabetAsc"
-        )
-        for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL),
+        outputCols=[f"{c}_index" for c in CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in CATEGORICAL],
         outputCols=[f"{c}_vector" for c in CATEGORICAL],
@@ -92,7 +92,7 @@ def late_payment_pipeline() -> Pipeline:
     model = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.001
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_late_payment_model(training: DataFrame) -> PipelineModel:

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds about this share of the rows or more. At most 2 / share
-# keys are reported, which bounds what is collected and broadcast.
-HOT_KEY_SHARE = 0.01
+# A key is hot when it holds about this share of an average shuffle partition's rows, or
+# more. At most 2 * partitions / share keys are reported, which bounds what is collected
+# and broadcast.
+HOT_PARTITION_SHARE = 0.5
 
 # Most dimension rows of hot keys that are broadcast; above it the hot rows are salted.
 MAX_BROADCAST_ROWS = 100_000
@@ -27,11 +28,17 @@ SALTS = 64
 HOT_KEY_SAMPLE_ROWS = 1_000_000
 
 
+def hot_key_share(df: DataFrame) -> float:
+    """The share of all rows from which a key is hot, at most 1 %."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(0.01, HOT_PARTITION_SHARE / partitions)
+
+
 def find_hot_keys(
     df: DataFrame,
     key: str,
     *,
-    share: float = HOT_KEY_SHARE,
+    share: float | None = None,
     sample_rows: int = HOT_KEY_SAMPLE_ROWS,
     seed: int = 7,
 ) -> list:
@@ -45,6 +52,7 @@ def find_hot_keys(
     changes only how the work is spread, never the result. At most
     ``2 / share`` keys are returned.
     """
+    share = share or hot_key_share(df)
     total = df.count()
     if total == 0:
         return []
@@ -66,7 +74,7 @@ def join_splitting_hot_keys(
     how: str = "inner",
     *,
     hot_keys: list | None = None,
-    share: float = HOT_KEY_SHARE,
+    share: float | None = None,
 ) -> DataFrame:
     """``big.join(dim, key, how)`` with the rows of hot keys kept off a single task.
 
@@ -76,15 +84,23 @@ def join_splitting_hot_keys(
     over ``SALTS`` salt values and the matching dimension rows are repeated once
     per salt. ``how`` may be inner, left, left_semi or left_anti: each key's rows
     are joined on one side of the split only, so the union equals the plain join.
+    Rows with a null key match nothing: they are kept or dropped without a join.
     """
+    nulls = big.where(F.col(key).isNull())
+    big = big.where(F.col(key).isNotNull())
     hot = find_hot_keys(big, key, share=share) if hot_keys is None else hot_keys
     keep_columns = how in ("left_semi", "semi", "left_anti", "anti")
 
     def tidy(df: DataFrame) -> DataFrame:
         return df.select(*big.columns) if keep_columns else df
 
+    def with_nulls(df: DataFrame) -> DataFrame:
+        if how in ("left", "left_outer", "leftouter"):
+            return df.unionByName(nulls, allowMissingColumns=True)
+        return df.unionByName(nulls) if how in ("left_anti", "anti") else df
+
     if not hot:
-        return tidy(big.join(dim, key, how))
+        return with_nulls(tidy(big.join(dim, key, how)))
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     hot_dim = dim.where(is_hot)
     if hot_dim.count() <= MAX_BROADCAST_ROWS:
@@ -92,13 +108,14 @@ def join_splitting_hot_keys(
     else:
         hot_part = _salted_join(big.where(is_hot), hot_dim, key, how)
     cold_part = big.where(~is_hot).join(dim.where(~is_hot), key, how)
-    return tidy(hot_part.unionByName(cold_part))
+    return with_nulls(tidy(hot_part.unionByName(cold_part)))
 
 
 def _salted_join(big: DataFrame, dim: DataFrame, key: str, how: str, salts: int = SALTS) -> DataFrame:
-    """Join on ``(key, salt)``: each big row takes a salt from a hash of its values, and
+    """Join on ``(key, salt)``: each big row takes a salt from its place in its partition,
+    so that equal rows spread too, and
     every dimension row is repeated once per salt, so a key's rows spread over ``salts`` tasks."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")
     salted_big = big.withColumn("_salt", salt)
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_dim, [key, "_salt"], how).drop("_salt")

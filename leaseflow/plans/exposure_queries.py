@@ -64,11 +64,8 @@ EXPOSURE_BY_CURRENCY_SQL = """
 SELECT upper(trim(currency)) AS currency, asset_type,
        count(*) AS agreement_count,
        CAST(coalesce(sum(monthly_payment), 0) AS DECIMAL(22,2)) AS total_monthly_payment,
-       CAST(coalesce(sum(CASE WHEN upper(trim(currency)) = 'EUR'
-                              THEN monthly_payment * 12 * CASE asset_type WHEN 'CAR' THEN 0.95
-                                                                          WHEN 'FLEET' THEN 0.90 ELSE 1 END
-                              ELSE 0 END), 0) AS DECIMAL(24,4)) AS total_annual_cost
+       CAST(coalesce(12 * sum(monthly_payment), 0) AS DECIMAL(24,4)) AS total_annual_cost
 FROM loan_agreements
-WHERE lower(status) = 'active'
+WHERE lower(trim(status)) = 'active'
 GROUP BY upper(trim(currency)), asset_type
 """

@@ -94,13 +94,17 @@ def late_payment_model(spark: SparkSession, folder: str) -> DataFrame:
     With no labelled payment to learn from, every score is null.
     """
     features = model.agreement_features(_agreements(spark, folder), read_table(spark, folder, "borrowers"))
-    features.persist()
     payments = _payments(spark, folder)
-    training = model.training_rows(payments, features)
-    if training.isEmpty():
+    # Both have about a row per agreement; kept, the payments are read once for training.
+    features = features.persist()
+    training = model.training_rows(payments, features).persist()
+    if training.count() == 0:
         scores = features.select("agreement_id", F.lit(None).cast("double").alias("late_probability"))
     else:
         scores = model.agreement_scores(model.fit_late_payment_model(training), features)
+    scores = scores.checkpoint()
+    training.unpersist()
+    features.unpersist()
     return model.score_payments(payments, scores)
 
 

@@ -99,9 +99,9 @@ def write_run_summary(counts: DataFrame, scores: DataFrame, path: str) -> None:
     """Text summary: record and flag counts, then every score row ordered by customer."""
     values = [(r["metric"], r["value"]) for r in counts.collect()]
     total = dict(values).get("total_records", 0)
-    head = ["=== Pipeline Run Summary ===", f"Total records processed: {total}", "", "Error flag counts:"]
+    head = ["Agreement cleaning run", f"Agreement rows cleaned: {total}", "", "Rows carrying each flag:"]
     head += [f"  {k}: {v}" for k, v in values if k != "total_records"]
-    head += ["", "Risk-score aggregates:"]
+    head += ["", "Exposure by customer:"]
     header, body = reports.text_table_lines(scores, ["customer_id"], first_line_no=len(head) + 2)
     fixed = [("summary", i + 1, t) for i, t in enumerate(head)] + [("summary", len(head) + 1, header)]
     lines = reports.fixed_lines(scores.sparkSession, fixed).select("line_no", "line").unionByName(body)
@@ -160,9 +160,11 @@ def quarantine_flagged_agreements(spark: SparkSession, folder: str) -> DataFrame
     outputs = outputs_for(spark, folder)
     cleaned = clean_agreements(spark, folder)
     flagged = cleaned.withColumn("quarantined", cleaning.any_error(cleaned))
-    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(outputs.agreement_split)
-    if not path_exists(spark, outputs.quarantined_agreements):
-        return spark.createDataFrame([], PROCESSED_SCHEMA)
+    writer = flagged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("quarantined").parquet(outputs.agreement_split)
+    for table in (outputs.valid_agreements, outputs.quarantined_agreements):
+        if not path_exists(spark, table):
+            spark.createDataFrame([], PROCESSED_SCHEMA).write.parquet(table)
     return spark.read.schema(PROCESSED_SCHEMA).parquet(outputs.quarantined_agreements)
 
 

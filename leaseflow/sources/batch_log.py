@@ -95,7 +95,12 @@ class BatchLog:
         return self.combine(self._stored(spark))
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Snapshot the combination of batches up to ``upto``; rewriting it is harmless."""
+        """Snapshot the combination of batches up to ``upto``, unless a complete one exists.
+
+        A replayed batch must not rewrite the snapshot that it would itself read.
+        """
+        if (f"upto={int(upto)}", True) in list_subfolders(spark, self.snapshots_path):
+            return
         self.combine(self._stored(spark, upto)).write.mode("overwrite").parquet(
             f"{self.snapshots_path}/upto={int(upto)}"
         )

@@ -7,6 +7,9 @@ is not a number) and leaves dates as text for the cleaning step.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,17 +34,7 @@ def normalise_export(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -
     return raw.select(*out)
 
 
-def read_export_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export already landed as a Parquet table and normalise it."""
-    return normalise_export(spark.read.parquet(path))
-
-
-# Widest CSV line read; columns beyond it would be ignored.
-MAX_CSV_COLUMNS = 64
-
-# Most files whose header rows are broadcast to the tasks reading their lines
-# (about a kilobyte each). Beyond it the headers are joined by a shuffle, which is
-# balanced because so many files are each small.
+# Most files whose header rows are broadcast to the tasks reading their records.
 MAX_BROADCAST_FILES = 50_000
 
 
@@ -54,36 +47,31 @@ def read_export_csv(
 ) -> DataFrame:
     """Read export CSV files (a file, folder or glob) binding columns by header name.
 
-    The files are read once, line by line, with the name of each line's file.
-    A line containing all eight agreement field names is a header; each file's
-    header becomes an array of names, and every other line is parsed as CSV
-    and each value taken from the position its column name has in its own
-    file's header. Files with reordered columns therefore land their values in
-    the right fields, and nothing is read on the Spark driver. A file without a
-    header line fails the job instead of losing its rows. When the files carry
-    no ``export_file`` column, the source file name is recorded in it.
+    Files may have any number of columns in any order, and quoted fields may hold
+    commas, doubled quotes and line breaks. A record containing all eight agreement
+    field names is its file's header, and every other record's values are taken from
+    the positions that their names have there. Headers are found in a first pass, whose
+    only result for the Spark driver is the largest number of columns. A file without a
+    header fails the job instead of losing its rows. When the files carry no
+    ``export_file`` column, the source file name is recorded in it.
     """
-    lines = spark.read.text(path).withColumn("_file", F.input_file_name())
-    is_header = F.lit(True)
-    for name in AGREEMENT_FIELDS:
-        is_header = is_header & F.col("value").contains(name)
-    header_text = F.regexp_replace(F.col("value"), "^\ufeff", "")
-    names = F.transform(
-        F.split(header_text, ","), lambda v: F.btrim(F.regexp_replace(v, r'^\s*"|"\s*$', ""))
+    text = spark.read.text(path)
+    is_header = reduce(and_, [F.col("value").contains(name) for name in AGREEMENT_FIELDS])
+    width = text.where(is_header).agg(F.max(F.size(F.split("value", ",")))).first()[0] or len(AGREEMENT_FIELDS)
+
+    schema = ", ".join(f"_c{i} STRING" for i in range(width))
+    records = spark.read.schema(schema).csv(
+        path, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    headers = lines.where(is_header).groupBy("_file").agg(F.first(names).alias("_header"))
+    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    rows = records.select(values.alias("_values"), F.input_file_name().alias("_file"))
+    names = F.transform("_values", lambda v: F.btrim(F.regexp_replace(v, "^\ufeff", "")))
+    is_header = F.size(F.array_intersect(names, F.array(*map(F.lit, AGREEMENT_FIELDS)))) == len(AGREEMENT_FIELDS)
+    # Written out, so that a shuffle join can split the records of a large file.
+    headers = rows.where(is_header).groupBy("_file").agg(F.first(names).alias("_header")).checkpoint()
     if headers.count() <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
-
-    ddl = ", ".join(f"_c{i} STRING" for i in range(MAX_CSV_COLUMNS))
-    csv_options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = F.from_csv(F.col("value"), ddl, csv_options)
-    values = F.array(*[parsed[f"_c{i}"] for i in range(MAX_CSV_COLUMNS)])
-    rows = (
-        lines.where(~is_header & (F.length("value") > 0))
-        .join(headers, "_file", "left")
-        .select(values.alias("_values"), "_header", "_file")
-    )
+    rows = rows.where(~is_header).join(headers, "_file", "left")
     missing = F.raise_error(F.concat(F.lit("CSV file has no header line: "), F.col("_file")))
     header = F.when(F.col("_header").isNull(), missing).otherwise(F.col("_header"))
 

@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from leaseflow.schemas import PAYMENTS, RAW_EXPORT
 from leaseflow.storage import is_file
 
+ANY_AGE = "100000d"
+
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None):
-    """Stream the files of folder ``path``; a single file is streamed from its folder by name."""
-    reader = spark.readStream.schema(schema)
+    """Stream the files of folder ``path``; a single file is streamed from its folder by name.
+
+    Files count whatever their age: by default Spark ignores those dated over a week
+    before the newest. The list of files seen so far then grows with the feed; a
+    ``cleanSource`` option that archives processed files keeps their folder small.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):

@@ -64,7 +64,7 @@ def test_pipeline_rerun_gives_same_outputs(spark, scratch):
     assert (_snapshot(second.processed), _snapshot(second.risk_scores), _snapshot(second.summary)) == before
     with open(glob_one(outputs.run_summary)) as handle:
         assert handle.read() == summary_text
-    assert summary_text.startswith("=== Pipeline Run Summary ===\nTotal records processed: ")
+    assert summary_text.startswith("Agreement cleaning run\nAgreement rows cleaned: ")
     exported = spark.read.option("header", True).csv(outputs.asset_type_export)
     assert exported.count() == second.processed.count()
 
@@ -178,8 +178,8 @@ def test_run_summary_file_lists_every_score_in_customer_order(spark):
     counts = dict(pipeline.run_summary(spark, folder).collect())
     with open(glob_one(pipeline.outputs_for(spark, folder).run_summary)) as handle:
         text = handle.read().splitlines()
-    assert text[1] == f"Total records processed: {counts['total_records']}"
-    start = text.index("Risk-score aggregates:") + 2
+    assert text[1] == f"Agreement rows cleaned: {counts['total_records']}"
+    start = text.index("Exposure by customer:") + 2
     ids = [line.split()[0] for line in text[start:]]
     expected = sorted(r.customer_id for r in risk_scoring_job(spark, folder).collect())
     assert ids == expected
