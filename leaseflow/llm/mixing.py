@@ -96,14 +96,16 @@ def mix_sources(
     ).withColumn("budget", F.col("weight") * F.lit(float(total or 0)))
 
     copies = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("budget") / F.col("source_tokens")) - 1, F.lit(0)).cast("int"))
+    order = ["source", "copy", "part"]
     drawn = (
         rows.join(budgets, "source")
         .withColumn("copy", F.explode(copies))
         .withColumn("draw", F.xxhash64("id", "content", "copy", F.lit(seed)))
         .withColumn("part", F.pmod("draw", F.lit(_PARTS)).cast("int"))
+        # The join leaves a source in one place, which would do for what follows; deal its parts out.
+        .repartition(*order)
     )
     # A document's place in its source's order: tokens of earlier parts, then of its own part.
-    order = ["source", "copy", "part"]
     parts = drawn.groupBy(order).agg(F.sum("tokens").alias("part_tokens"))
     earlier = Window.partitionBy("source", "copy").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select(
