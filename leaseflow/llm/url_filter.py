@@ -57,7 +57,7 @@ def judge_urls(
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     tokens = F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(f"({_TOKEN})"), 1))
     listed = [
-        (f"{r.host}{r.path}", r.verdict, rf"(?s)^(.*\.)?{re.escape(r.host + r.path)}", token) for r in rules for token in _tokens(r)
+        (f"{r.host}{r.path}", r.verdict, rf"^([^/]*\.)?{re.escape(r.host + r.path)}", token) for r in rules for token in _tokens(r)
     ]
     filed = spark.createDataFrame(listed, "rule string, verdict string, pattern string, token string")
     hint = F.broadcast if len(listed) <= MAX_BROADCAST_RULES else lambda frame: frame

@@ -30,7 +30,7 @@ def test_equals_trying_every_rule(spark):
     rules = [*URL_RULES, Rule("block", "a-b.org", "/x/open"), Rule("block", "b.org", "/"), Rule("allow", "c.org", "/(x)/")]
     draw = random.Random(2)
     hosts = ["example.com", "www.example.com", "WWW.Example.COM", "notexample.com", "a.net", "net", "a-b.org", "ß.b.org", "c.org", "com", "x.com:80"]
-    paths = ["", "/", "/en/", "/en/1", "/en", "/EN/", "/es/?q=/fr/", "/fr/#a", "?x=/", "/x/opened", "/x/open", "/x/ope", "/(x)/1", "/a\nb", "/en//"]
+    paths = ["", "/", "/en/", "/en/1", "/en", "/EN/", "/es/?q=/fr/", "/fr/#a", "?x=/", "/x/opened", "/x/open", "/x/ope", "/(x)/1", "/a\nb", "/en//", "/www.example.com/en/1"]
     urls = [f"http://{draw.choice(hosts)}{draw.choice(paths)}" for _ in range(400)]
     urls += [None, "", "example.com/en/", "://", "http:///en/", "https://example.com/en/http://a.net/es/", "x" * 50_000 + "://b.org/" + "y/" * 5000]
     rows = [(i, u, "clash", "clash") for i, u in enumerate(urls)] + [(None, urls[0], "", ""), (None, urls[1], "", ""), (5, urls[5], "", "")]
