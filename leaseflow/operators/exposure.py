@@ -122,3 +122,29 @@ def exposure_by_currency(df: DataFrame, *, active_status: str = "active") -> Dat
         F.coalesce(F.sum("monthly_payment"), F.lit(0)).cast(T.DecimalType(22, 2)).alias("total_monthly_payment"),
         F.coalesce(12 * F.sum("monthly_payment"), F.lit(0)).cast(ANNUAL_COST_TOTAL).alias("total_annual_cost"),
     )
+
+
+def term_cost(agreements: DataFrame) -> DataFrame:
+    """Cost of every agreement from its start to its end date, and the total of its customer.
+
+    Full years count as they are, the days after the last one as parts of 365. The
+    length and cost are null if a date is missing or the end is not after the start.
+    """
+    years = F.year("end_date") - F.year("start_date")
+    reached = F.add_months("start_date", years * 12) <= F.col("end_date")
+    full = F.when(F.col("end_date") > F.col("start_date"), years - (~reached).cast("int"))
+    terms = annual_cost(agreements).select("agreement_id", "customer_id", "start_date", "end_date", "annual_cost", full.alias("years"))
+    extra = F.datediff("end_date", F.add_months("start_date", F.col("years") * 12))
+    days = (F.col("years") * 365 + extra).cast("decimal(10,0)")
+    costs = terms.select(
+        "agreement_id", "customer_id", "annual_cost",
+        F.col("years").cast("long").alias("full_years"),
+        F.when(F.col("years").isNotNull(), extra).cast("long").alias("extra_days"),
+        # The quotient keeps eight decimals, too many for rounding it to make a tie.
+        F.round(F.col("annual_cost") * days / F.lit(365).cast("decimal(3,0)"), 2).cast("decimal(24,2)").alias("term_cost"),
+    )
+    # Written out, so that the join can split the rows of a customer with very many agreements.
+    totals = costs.groupBy(F.col("customer_id").alias("of_customer")).agg(
+        F.coalesce(F.sum("term_cost"), F.lit(0)).cast("decimal(34,2)").alias("customer_term_cost")
+    ).checkpoint()
+    return costs.join(totals, F.col("customer_id").eqNullSafe(F.col("of_customer"))).drop("of_customer")

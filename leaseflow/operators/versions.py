@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from leaseflow.schemas import AGREEMENT_FIELDS, FLAG_COLUMNS
 
@@ -56,3 +57,41 @@ def conflicting_agreement_versions(raw_export: DataFrame) -> DataFrame:
         )
         .where(F.col("version_count") > 1)
     )
+
+
+def agreement_history(cleaned_lines: DataFrame) -> DataFrame:
+    """Every version of every agreement with the period in which it held.
+
+    Of lines extracted at the same time the one with the greatest file and line number
+    counts. A version lasts until the extraction of the first line with other values;
+    ``valid_to`` is null for the latest. Arrival order and copies change nothing.
+    """
+    values = F.struct(*AGREEMENT_FIELDS)
+    lines = cleaned_lines.groupBy("agreement_id", F.col("exported_at").alias("valid_from")).agg(
+        F.max_by(values, F.struct("export_file", "line_no")).alias("version")
+    )
+    in_time = Window.partitionBy("agreement_id").orderBy("valid_from")
+    earlier = F.lag("version").over(in_time)
+    changes = lines.withColumn("same", F.col("version").eqNullSafe(earlier)).where("not same")
+    periods = changes.withColumn("valid_to", F.lead("valid_from").over(in_time))
+    return periods.select("version.*", "valid_from", "valid_to")
+
+
+def reconcile_agreements(current: DataFrame, system: DataFrame) -> DataFrame:
+    """Every agreement and field on which two tables of cleaned agreements disagree.
+
+    One row per differing field, with both values as text. An agreement that only one
+    table has gives a single row for its id.
+    """
+    side = lambda frame, name: frame.select(F.col("agreement_id").alias(f"{name}_id"), F.struct(*AGREEMENT_FIELDS).alias(name))
+    both = side(current, "export").join(side(system, "system"), F.col("export_id") == F.col("system_id"), "full")
+    pair = lambda field: F.struct(
+        F.lit(field).alias("field"),
+        F.col(f"export.{field}").cast("string").alias("export_value"),
+        F.col(f"system.{field}").cast("string").alias("system_value"),
+    )
+    fields = F.array(*[pair(field) for field in AGREEMENT_FIELDS[1:]])
+    one_sided = F.col("export").isNull() | F.col("system").isNull()
+    differing = F.filter(fields, lambda f: ~f["export_value"].eqNullSafe(f["system_value"]))
+    found = F.when(one_sided, F.array(pair("agreement_id"))).otherwise(differing)
+    return both.select(F.coalesce("export_id", "system_id").alias("agreement_id"), F.inline(found))

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("borrowers", "loan_agreements", "agreement_export", "loan_payments")
+TABLES = ("borrowers", "loan_agreements", "agreement_export", "loan_payments", "balance_currencies", "exchange_rates")
 
 
 def data_dir() -> str:
