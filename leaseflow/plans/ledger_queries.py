@@ -11,6 +11,7 @@ from leaseflow.plans.cleaning_queries import clean_agreements
 from leaseflow.plans.exposure_queries import ANNUAL_COST_SQL
 from leaseflow.plans.pipeline import CURRENT_AGREEMENTS_SQL
 from leaseflow.plans.sql_parts import CLEANED_EXPORT_SQL
+from leaseflow.sources import documents
 from leaseflow.sources.sinks import overwrite_table
 from leaseflow.storage import output_dir
 from leaseflow.tables import read_table
@@ -58,6 +59,11 @@ def reconcile_agreements(spark: SparkSession, folder: str) -> DataFrame:
     return versions.reconcile_agreements(versions.current_agreements(clean_agreements(spark, folder)), system)
 
 
+def load_export_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the legacy CSV files exactly as delivered."""
+    return documents.load_export_documents(read_table(spark, folder, "export_documents"))
+
+
 AGREEMENT_TERM_COST_SQL = f"""
 WITH terms AS (
   SELECT agreement_id, customer_id, annual_cost, start_date, end_date,
