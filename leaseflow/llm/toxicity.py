@@ -8,9 +8,9 @@ sentence scores, which then point out the sentences at fault.
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections.abc import Iterator
+import math
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,72 +21,92 @@ from pyspark.sql import functions as F
 #: Training takes at most this many labelled documents, each of at most so many characters.
 TRAIN_DOCS = 8_000
 TRAIN_CHARS = 20_000
-FEATURES = 1 << 18
-_SENTENCE = re.compile(r"[^.!?\n]+")
-_EDGES = ".,;:!?\"'()[]{}<>*_-"
-#: Standard deviations above chance from which a feature gets a weight.
+#: Standard deviations above chance from which a feature gets a weight, and most features that do.
 MIN_DEVIATIONS = 5.0
-_CACHED_WORDS = 300_000
+MAX_FEATURES = 1 << 16
+_MARKS = b".,;:!?\"()[]{}<>"
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _MARKS, b"abcdefghijklmnopqrstuvwxyz" + b" " * len(_MARKS))
 
 
-def word_features(word: str) -> list[int]:
-    """Feature numbers of a word: itself and its first four and five letters."""
-    word = word.strip(_EDGES).lower()
-    if not word:
-        return []
-    parts = {word, f"{word[:4]}*", f"{word[:5]}*"}
-    return sorted({zlib.crc32(p.encode("utf-8", "replace")) % FEATURES for p in parts})
+def _words(text: str) -> set[bytes]:
+    return set(text.encode("utf-8", "replace").translate(_PLAIN).split())
 
 
-class _Cached(dict):
-    """Remembers what ``of`` gives for each word, and starts afresh when full."""
+def _beginnings(words: set[bytes]) -> set[bytes]:
+    longer = {w[:5] for w in words}
+    return longer | {w[:4] for w in longer}
 
-    def __init__(self, of):
-        super().__init__()
-        self.of = of
 
-    def __missing__(self, word):
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self[word] = self.of(word)
-        return value
+def text_features(text: str) -> set[bytes]:
+    """The distinct words of a text, and their first four and five bytes marked with ``*``."""
+    words = _words(text)
+    return words | {b + b"*" for b in _beginnings(words)}
+
+
+def _finder(features: set[bytes]) -> Callable[[str], set[bytes]]:
+    """``text_features``, but only those among ``features``; fast where these are few."""
+    begun = {f[:-1] for f in features if f.endswith(b"*")}
+
+    def find(text: str) -> set[bytes]:
+        words = _words(text)
+        return words & features | {b + b"*" for b in _beginnings(words) & begun}
+
+    return find
+
+
+def _sentences(text: str) -> list[str]:
+    """The parts between full stops, question and exclamation marks and line ends."""
+    return text.replace(".", "\n").replace("!", "\n").replace("?", "\n").split("\n")
 
 
 @dataclass
 class SentenceModel:
-    """Weights of the word features and the bias of a sentence."""
+    """Weights of the features that tell toxic texts, and the bias of a sentence."""
 
-    weights: np.ndarray
+    weights: dict[bytes, float]
     bias: float
 
-    def scorer(self):
-        """A function from a text to its score and the spans and scores of its sentences."""
-        weight = _Cached(lambda word: float(self.weights[word_features(word)].sum())).__getitem__
-
-        def score(text: str) -> tuple[float, list[tuple[int, int]], np.ndarray]:
-            spans, logits = [], []
-            for found in _SENTENCE.finditer(text):
-                words = found.group().split()
-                if words:
-                    spans.append(found.span())
-                    logits.append(sum(map(weight, words)))
-            if not spans:
-                return 0.0, [], np.zeros(0)
-            odds = np.clip(np.array(logits) + self.bias, -30, 30)
-            return float(-np.expm1(-np.logaddexp(0, odds).sum())), spans, 1 / (1 + np.exp(-odds))
+    def scorer(self, threshold: float) -> Callable[[str], tuple[float, list[tuple[int, int, float]]]]:
+        """A function from a text to its score and its sentences that reach ``threshold``.
+
+        Sentences are given as start, end and score. Only texts that hold a feature with
+        a weight have the words of each sentence looked up.
+        """
+        find = _finder(self.weights.keys())
+
+        def judge(odds: float) -> tuple[float, float]:
+            """Minus the logarithm of the chance that a sentence is harmless, and that it is toxic."""
+            odds = min(max(odds, -30.0), 30.0)
+            return math.log1p(math.exp(odds)), 1 / (1 + math.exp(-odds))
+
+        plain = judge(self.bias)
+
+        def score(text: str) -> tuple[float, list[tuple[int, int, float]]]:
+            suspect = bool(find(text))
+            clean, start, at_fault = 0.0, 0, []
+            for sentence in _sentences(text):
+                end = start + len(sentence)
+                if sentence and not sentence.isspace():
+                    found = find(sentence) if suspect else None
+                    harmless, chance = judge(self.bias + sum(self.weights[f] for f in sorted(found))) if found else plain
+                    clean += harmless
+                    if chance >= threshold:
+                        at_fault.append((start, end, chance))
+                start = end + 1
+            return -math.expm1(-clean), at_fault
 
         return score
 
 
-def _telling(texts: list[str], toxic: np.ndarray, features) -> np.ndarray:
-    """Whether each feature is found in toxic documents far more often than chance has it."""
-    seen, bad = np.zeros(FEATURES), np.zeros(FEATURES)
-    for text, label in zip(texts, toxic):
-        ids = list({f for word in set(text.split()) for f in features(word)})
-        seen[ids] += 1
-        bad[ids] += label
+def _telling(texts: list[str], toxic: np.ndarray) -> list[bytes]:
+    """Features found in toxic documents far more often than chance has it, most frequent first."""
+    bad = Counter(f for text, label in zip(texts, toxic) if label for f in text_features(text))
+    bad = {f: n for f, n in bad.items() if n >= 3}
+    find = _finder(bad.keys())
+    seen = Counter(f for text in texts for f in find(text))
     share = toxic.mean()
-    return (bad >= 3) & (bad - seen * share > MIN_DEVIATIONS * np.sqrt(seen * share * (1 - share)))
+    telling = [f for f, n in bad.items() if n - seen[f] * share > MIN_DEVIATIONS * math.sqrt(seen[f] * share * (1 - share))]
+    return sorted(telling, key=lambda f: (-bad[f], f))[:MAX_FEATURES]
 
 
 def fit(texts: list[str], toxic: np.ndarray, epochs: int = 300, rate: float = 0.3, decay: float = 1e-5) -> SentenceModel:
@@ -97,41 +117,41 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 300, rate: float = 0.
     """
     labels = dict(zip(texts, toxic))
     texts, toxic = list(labels), np.array(list(labels.values()), dtype=bool)
-    model = SentenceModel(np.zeros(FEATURES), -6.0)
+    bias = -6.0
     if not 0 < toxic.sum() < len(toxic):
-        return model
-    features = _Cached(word_features).__getitem__
-    telling = _telling(texts, toxic, features)
+        return SentenceModel({}, bias)
+    names = _telling(texts, toxic)
+    number, find = {f: i for i, f in enumerate(names)}, _finder(set(names))
     feature, sentence, document = [], [], []
     plain = np.zeros(len(texts))  # sentences that have no such feature, per document
-    for number, text in enumerate(texts):
-        for part in _SENTENCE.findall(text):
-            words = part.split()
-            ids = {f for word in words for f in features(word) if telling[f]}
-            if ids:
-                feature += ids
-                sentence += [len(document)] * len(ids)
-                document.append(number)
-            elif words:
-                plain[number] += 1
+    for position, text in enumerate(texts):
+        suspect = bool(find(text))
+        for part in _sentences(text):
+            found = find(part) if suspect else ()
+            if found:
+                feature += map(number.__getitem__, sorted(found))
+                sentence += [len(document)] * len(found)
+                document.append(position)
+            elif part and not part.isspace():
+                plain[position] += 1
     if not document:
-        return model
+        return SentenceModel({}, bias)
     feature, sentence, document = np.array(feature), np.array(sentence), np.array(document)
-    steps, bias_steps = np.full(FEATURES, 1e-8), 1e-8
+    weights, steps, bias_steps = np.zeros(len(names)), np.full(len(names), 1e-8), 1e-8
     for _ in range(epochs):
-        odds = np.clip(np.bincount(sentence, model.weights[feature], len(document)) + model.bias, -30, 30)
+        odds = np.clip(np.bincount(sentence, weights[feature], len(document)) + bias, -30, 30)
         # Minus the logarithm of the chance that no sentence is toxic.
-        clean = np.bincount(document, np.logaddexp(0, odds), len(texts)) + plain * np.logaddexp(0, model.bias)
+        clean = np.bincount(document, np.logaddexp(0, odds), len(texts)) + plain * np.logaddexp(0, bias)
         # Slope of the log-likelihood in "clean": 1 / (e^clean - 1) for toxic documents, else -1.
         slope = np.where(toxic, 1 / np.expm1(np.clip(clean, 1e-9, 700)), -1.0)
         each = slope[document] / (1 + np.exp(-odds))
-        gradient = np.bincount(feature, each[sentence], FEATURES) - decay * len(texts) * model.weights
+        gradient = np.bincount(feature, each[sentence], len(names)) - decay * len(texts) * weights
         steps += gradient**2
-        model.weights = np.maximum(0, model.weights + rate * gradient / np.sqrt(steps))
-        bias_gradient = each.sum() + (slope * plain).sum() / (1 + np.exp(-model.bias))
+        weights = np.maximum(0, weights + rate * gradient / np.sqrt(steps))
+        bias_gradient = each.sum() + (slope * plain).sum() / (1 + np.exp(-bias))
         bias_steps += bias_gradient**2
-        model.bias += rate * bias_gradient / np.sqrt(bias_steps)
-    return model
+        bias += rate * bias_gradient / np.sqrt(bias_steps)
+    return SentenceModel({f: float(w) for f, w in zip(names, weights) if w > 0}, float(bias))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SentenceModel:
@@ -157,18 +177,15 @@ def toxicity(text: Column, model: SentenceModel, sentence_threshold: float = 0.5
     ``sentences``, an array of ``start``, ``end`` (code points, end exclusive) and
     ``score`` of each sentence that reaches ``sentence_threshold``, in text order.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)  # FEATURES weights: 2 MB
+    shared = SparkSession.active().sparkContext.broadcast(model)  # at most MAX_FEATURES weights
 
     @F.pandas_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        score = shared.value.scorer()
+        score = shared.value.scorer(sentence_threshold)
         for texts in batches:
-            rows = []
-            for text in texts:
-                total, spans, each = score(text or "")
-                at_fault = np.flatnonzero(each >= sentence_threshold)
-                rows.append((total, [{"start": spans[i][0], "end": spans[i][1], "score": float(each[i])} for i in at_fault]))
-            yield pd.DataFrame(rows, columns=["score", "sentences"])
+            found = [score(text or "") for text in texts]
+            sentences = [[dict(zip(("start", "end", "score"), s)) for s in at_fault] for _, at_fault in found]
+            yield pd.DataFrame({"score": [total for total, _ in found], "sentences": sentences})
 
     return of(text)
 

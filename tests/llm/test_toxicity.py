@@ -44,7 +44,7 @@ def test_scores_and_sentences_of_unseen_documents(spark):
 
 
 def test_nothing_to_learn_from_and_odd_texts(spark):
-    assert fit([], np.array([], dtype=bool)).weights.sum() == fit(["a"], np.array([True])).weights.sum() == 0
+    assert fit([], np.array([], dtype=bool)).weights == fit(["a"], np.array([True])).weights == {}
     docs = spark.createDataFrame([(1, None, None), (None, "", 1), (2, "!?.", 0), (3, "fine " * 300_000, 0)], "doc_id long, text string, toxic int")
     model = train(docs, docs)
     rows = docs.select(toxicity(F.col("text"), model).alias("found")).collect()
