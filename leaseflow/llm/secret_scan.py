@@ -24,8 +24,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-#: Long tokens with a digit are candidates for learned formats.
-_TOKEN = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: Long tokens with a digit are candidates for learned formats. Each is tried from its first
+#: character only, so that long runs without a digit take linear time.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 #: Confidence of the test that tells two states apart, and the chance of an unseen step.
 _ALPHA, _UNSEEN = 0.05, 1e-4
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
-from leaseflow.llm.secret_scan import infer_automaton, known_secrets, learn_formats, likelihood, scan_secrets
+from leaseflow.llm.secret_scan import candidates, infer_automaton, known_secrets, learn_formats, likelihood, scan_secrets
 
 
 def slow_known(text):
@@ -52,3 +53,9 @@ def test_whole_table(spark):
     assert found[0][0] == ("assign", 7, 42)
     assert [kind for kind, *_ in found[900]] in (["hex"], ["format"])
     assert scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_long_runs_of_letters_take_linear_time():
+    began = time.perf_counter()
+    assert candidates("a" * 2_000_000, []) == []
+    assert time.perf_counter() - began < 5
