@@ -9,6 +9,7 @@ and the like, makes up the host's wrapper, and the wrapper reads the text of eve
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -27,38 +28,57 @@ MAX_BROADCAST_ROWS = 20_000
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _ARTICLE = {"article", "main"}
-_FURNITURE = set("head nav header footer aside form menu dialog button select script style noscript iframe template svg".split())
-#: Words in a class or id that mark page furniture.
+#: Elements that may stand in the head; any other one starts the body. Text in some elements is never shown.
+_IN_HEAD = set("base link meta noscript script style template title".split())
+_HIDDEN = set("head title script style noscript iframe template svg".split())
+_FURNITURE = set("nav header footer aside form menu dialog button select".split())
+#: Words in a class or id that mark page furniture, but not where they say what an element has or lacks.
 _MARKS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu nav "
     "navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored".split()
 )
+_HAS = re.compile(r"(?<!\S)(has|no|with|without)[-_]\S*")
+
+
+class Node:
+    """An element of a page with the text of its own blocks; ``children`` are those that hold text."""
+
+    __slots__ = ("path", "tag", "parent", "children", "text", "hidden", "article", "furniture", "part", "leads", "size", "out")
+
+    def __init__(self, path: str, tag: str = "", parent: Node | None = None):
+        self.path, self.tag, self.parent, self.children, self.text = path, tag, parent, [], []
+        self.hidden = self.article = self.furniture = self.out = False
+        # The page falls into parts: articles, furniture and the rest. Those that lead may be its main part.
+        self.part, self.leads, self.size = self, parent is None, 0
 
 
 class _Reader(HTMLParser):
-    """Walks a page; calls ``text`` for each block of text with the path of its elements."""
+    """Reads a page into its elements and its blocks of text, and tells which elements are furniture."""
 
-    def __init__(self, dropped: frozenset[str] = frozenset()):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.dropped = dropped
-        # Of each open element: tag, path, whether its text is left out, whether in an article.
-        self.open = [("", "", False, False)]
-        self.words: list[str] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.nodes = [Node("")]
+        self.open = [self.nodes[0]]
+        self.words: list[tuple[Node, str]] = []
+        self.blocks: list[list[tuple[Node, str]]] = []
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.words).split())
+        text = " ".join("".join(word for _, word in self.words).split())
         if text:
-            self.blocks.append((self.path, text))
+            self.blocks.append(self.words)
+            node = next(node for node in reversed(self.open) if node.tag not in _INLINE)
+            node.part.size += len(text)
+            node.text.append(text)
+            while node.parent and not (node.parent.children and node.parent.children[-1] is node):
+                node.parent.children.append(node)
+                node = node.parent
         self.words = []
 
-    @property
-    def path(self) -> str:
-        return next(path for tag, path, *_ in reversed(self.open) if tag not in _INLINE)
-
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
-            self.words.append(" ")
+            self.words.append((self.open[-1], " "))
+        if tag == "body" or self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._close("head", ())
         if tag not in _INLINE:
             self._end_block()
             if tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
@@ -68,10 +88,20 @@ class _Reader(HTMLParser):
         if tag in _VOID:
             return
         marks = " ".join(str(value or "") for name, value in attrs if name in ("class", "id")).lower()
-        _, path, out, article = self.open[-1]
-        path = f"{path}/{tag}.{marks}" if marks else f"{path}/{tag}"
-        furniture = tag in _FURNITURE and not (article and tag == "header") or _MARKS & set(marks.replace("-", " ").replace("_", " ").split())
-        self.open.append((tag, path, out or bool(furniture) or path in self.dropped, article or tag in _ARTICLE))
+        above = self.open[-1]
+        node = Node(f"{above.path}/{tag}.{marks}" if marks else f"{above.path}/{tag}", tag, above)
+        marked = bool(marks) and not _MARKS.isdisjoint(_HAS.sub("", marks).replace("-", " ").replace("_", " ").split())
+        node.hidden = above.hidden or tag in _HIDDEN
+        node.article = above.article or tag in _ARTICLE
+        node.furniture = tag in _FURNITURE and not (above.article and tag == "header") or marked and tag not in ("html", "body", *_ARTICLE)
+        if tag in _ARTICLE:
+            node.leads = not marked
+        elif not node.furniture:
+            node.part = above.part
+        if tag == "h1" and not node.hidden:
+            node.part.leads = True
+        self.nodes.append(node)
+        self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -80,45 +110,42 @@ class _Reader(HTMLParser):
 
     def _close(self, tag: str, within: tuple[str, ...]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 del self.open[depth:]
                 return
-            if self.open[depth][0] in within:
+            if self.open[depth].tag in within:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
-            self.words.append(data)
+        if self.open[-1].tag == "head" and not data.isspace():
+            self._close("head", ())
+        if not self.open[-1].hidden:
+            self.words.append((self.open[-1], data))
 
     def finish(self, html: str) -> _Reader:
+        """Read ``html``. What holds the page's main part, or one half as long, is no furniture."""
         self.feed(html)
         self.close()
         self._end_block()
+        leading = [node for node in self.nodes if node.leads and node.size]
+        self.main = max(leading, key=lambda node: node.size, default=self.nodes[0])
+        for node in leading:
+            if 2 * node.size >= self.main.size:
+                while node:
+                    node.furniture, node = False, node.parent
         return self
 
-
-class Node:
-    """An element of a page tree with the text of its own blocks."""
-
-    def __init__(self, path: str):
-        self.path, self.children, self.text = path, [], []
+    def texts(self, template: frozenset[str] = frozenset()) -> list[str]:
+        """The blocks of text outside furniture and ``template`` paths."""
+        for node in self.nodes[1:]:
+            node.out = node.parent.out or node.furniture or node.path in template
+        found = (" ".join("".join(word for node, word in block if not node.out).split()) for block in self.blocks)
+        return [text for text in found if text]
 
 
 def page_tree(html: str) -> Node:
-    """The elements of a page that hold text outside page furniture."""
-    root, last = Node(""), [Node("")]
-    last[0] = root
-    for path, text in _Reader().finish(html).blocks:
-        steps = path.split("/")[1:]
-        node, at = root, ""
-        for depth, step in enumerate(steps):
-            at = f"{at}/{step}"
-            # Blocks in a row share their containers, but each is a node of its own.
-            if depth == len(steps) - 1 or not node.children or node.children[-1].path != at:
-                node.children.append(Node(at))
-            node = node.children[-1]
-        node.text.append(text)
-    return root
+    """The elements of a page that hold text."""
+    return _Reader().finish(html).nodes[0]
 
 
 def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -161,7 +188,7 @@ def induce_wrapper(pages: list[str]) -> list[str]:
 
 def main_text(html: str | None, template: list[str] | None = None) -> str:
     """The content blocks of a page, each on a line of its own."""
-    return "\n".join(text for _, text in _Reader(frozenset(template or ())).finish(html or "").blocks)
+    return "\n".join(_Reader().finish(html or "").texts(frozenset(template or ())))
 
 
 def _join_hint(frame: DataFrame) -> DataFrame:
