@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from the same template. A few of them are parsed into trees and
-aligned by simple tree matching; nodes whose text stays the same are template, nodes
-whose text changes are slots. Which slots hold content, and which hold menus, adverts
-and the like, makes up the host's wrapper, and the wrapper reads the text of every page.
+aligned by simple tree matching; elements whose text stays the same are template, also
+inside an article, and elements whose text changes are slots. Slots that hold menus,
+adverts and the like are told by their tags and classes. The wrapper of a host, its
+template, reads the text of every page.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ MAX_BROADCAST_ROWS = 20_000
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _ARTICLE = {"article", "main"}
+_WHOLE = {"html", "body", *_ARTICLE}
+#: Elements that name what stands beside or below them, and belong to it.
+_LABELS = set("h1 h2 h3 h4 h5 h6 th dt caption figcaption".split())
 #: Elements that may stand in the head; any other one starts the body. Text in some elements is never shown.
 _IN_HEAD = set("base link meta noscript script style template title".split())
 _HIDDEN = set("head title script style noscript iframe template svg".split())
@@ -37,6 +41,7 @@ _MARKS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu nav "
     "navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored".split()
 )
+_NUMBER = re.compile(r"\d+")
 _HAS = re.compile(r"(?<!\S)(has|no|with|without)[-_]\S*")
 
 
@@ -89,11 +94,13 @@ class _Reader(HTMLParser):
             return
         marks = " ".join(str(value or "") for name, value in attrs if name in ("class", "id")).lower()
         above = self.open[-1]
-        node = Node(f"{above.path}/{tag}.{marks}" if marks else f"{above.path}/{tag}", tag, above)
+        # Numbers, and the classes of a whole page or article, differ between pages of one template.
+        kind = "" if tag in _WHOLE else _NUMBER.sub("", marks)
+        node = Node(f"{above.path}/{tag}.{kind}" if kind else f"{above.path}/{tag}", tag, above)
         marked = bool(marks) and not _MARKS.isdisjoint(_HAS.sub("", marks).replace("-", " ").replace("_", " ").split())
         node.hidden = above.hidden or tag in _HIDDEN
         node.article = above.article or tag in _ARTICLE
-        node.furniture = tag in _FURNITURE and not (above.article and tag == "header") or marked and tag not in ("html", "body", *_ARTICLE)
+        node.furniture = tag in _FURNITURE and not (above.article and tag == "header") or marked and tag not in _WHOLE
         if tag in _ARTICLE:
             node.leads = not marked
         elif not node.furniture:
@@ -135,6 +142,10 @@ class _Reader(HTMLParser):
                     node.furniture, node = False, node.parent
         return self
 
+    def main_part(self) -> str:
+        """The text of the page's main part alone."""
+        return "\n".join(text for node in self.nodes if node.part is self.main for text in node.text)
+
     def texts(self, template: frozenset[str] = frozenset()) -> list[str]:
         """The blocks of text outside furniture and ``template`` paths."""
         for node in self.nodes[1:]:
@@ -170,20 +181,31 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return size[-1][-1] + 1, pairs
 
 
+def _whole_text(node: Node) -> str:
+    """All text of an element and those in it."""
+    found, rest = [], [node]
+    while rest:
+        node = rest.pop()
+        found += node.text
+        rest += reversed(node.children)
+    return "\n".join(found)
+
+
 def induce_wrapper(pages: list[str]) -> list[str]:
-    """Paths whose text is template: the same on all of at least three different pages.
+    """Paths of elements that are template: all their text is the same on at least three different pages.
 
-    Inside an article nothing counts as template: what articles share is still theirs.
+    This holds inside articles as well, but a heading or other label there is template only
+    together with the element around it. Pages whose main part has the same text are copies
+    and count once, whatever stands around it.
     """
-    trees = [page_tree(html) for html in dict.fromkeys(pages)]
+    trees = list({page.main_part(): page.nodes[0] for html in dict.fromkeys(pages) for page in [_Reader().finish(html)]}.values())
     same, seen = defaultdict(int), defaultdict(int)
     for tree in trees[1:]:
         for a, b in match_trees(trees[0], tree)[1]:
-            if a.text or b.text:
+            if not (a.article and a.tag in _LABELS):
                 seen[a.path] += 1
-                same[a.path] += a.text == b.text
-    inside = [f"/{tag}" for tag in _ARTICLE]
-    return sorted(p for p, n in seen.items() if n >= 2 and same[p] == n and not any(i in p for i in inside))
+                same[a.path] += _whole_text(a) == _whole_text(b)
+    return sorted(p for p, n in seen.items() if n >= 2 and same[p] == n)
 
 
 def main_text(html: str | None, template: list[str] | None = None) -> str:
