@@ -9,6 +9,7 @@ template, reads the text of every page.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import defaultdict
@@ -208,6 +209,16 @@ def induce_wrapper(pages: list[str]) -> list[str]:
     return sorted(p for p, n in seen.items() if n >= 2 and same[p] == n)
 
 
+def texts_at(html: str, paths: frozenset[str]) -> dict[str, int]:
+    """Those of ``paths`` that hold text on a page, each with a hash of its different texts."""
+    found = defaultdict(dict)
+    for node in _Reader().finish(html).nodes:
+        if node.path in paths and (text := _whole_text(node)):
+            found[node.path][text] = None
+    digest = lambda texts: hashlib.blake2b("\0".join(texts).encode("utf-8", "replace"), digest_size=8).digest()
+    return {path: int.from_bytes(digest(texts), "big", signed=True) for path, texts in found.items()}
+
+
 def main_text(html: str | None, template: list[str] | None = None) -> str:
     """The content blocks of a page, each on a line of its own."""
     return "\n".join(_Reader().finish(html or "").texts(frozenset(template or ())))
@@ -220,9 +231,10 @@ def _join_hint(frame: DataFrame) -> DataFrame:
 
 
 def host_wrappers(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
-    """One row per host with its ``template`` paths, as a JSON list.
+    """One row per host that has a template, with its ``template`` paths as a JSON list.
 
-    Learned from up to ``ALIGNED_PAGES`` pages per host, picked by a hash of their html.
+    Up to ``ALIGNED_PAGES`` pages per host, picked by a hash of their html, propose paths.
+    Those are template whose text is the same on all of the host's pages that have them.
     """
     draw = F.xxhash64(F.coalesce(html_col, F.lit("")))
     rows = pages.select(url_parts(F.col(url_col))[0].alias("host"), F.col(html_col).alias("html"), draw.alias("draw"))
@@ -234,7 +246,20 @@ def host_wrappers(pages: DataFrame, html_col: str = "html", url_col: str = "url"
         found = induce_wrapper([html for html in frame.sort_values("draw")["html"] if html])
         return pd.DataFrame({"host": frame["host"].iloc[:1], "template": [json.dumps(found)]})
 
-    return few.groupBy("host").applyInPandas(learn, "host string, template string")
+    proposed = few.groupBy("host").applyInPandas(learn, "host string, template string").where("template <> '[]'")
+
+    @F.pandas_udf("array<struct<path: string, text: long>>")
+    def held(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for html, templates in batches:
+            known = {t: frozenset(json.loads(t)) for t in set(templates)}
+            yield pd.Series([
+                [{"path": path, "text": text} for path, text in texts_at(h or "", known[t]).items()] for h, t in zip(html, templates)
+            ], dtype="object")
+
+    found = rows.join(_join_hint(proposed), "host").select("host", held("html", "template").alias("held"))
+    texts = found.select("host", F.explode("held").alias("at")).groupBy("host", "at.path")
+    fixed = texts.agg(F.min("at.text").alias("least"), F.max("at.text").alias("most")).where("least = most")
+    return fixed.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("path"))).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
