@@ -69,8 +69,8 @@ class SentenceModel:
     def scorer(self, threshold: float) -> Callable[[str], tuple[float, list[tuple[int, int, float]]]]:
         """A function from a text to its score and its sentences that reach ``threshold``.
 
-        Sentences are given as start, end and score. Only texts that hold a feature with
-        a weight have the words of each sentence looked up.
+        Sentences are given as start, end and score. One without a feature that has a weight
+        scores zero, so that harmless texts of any length do.
         """
         find = _finder(self.weights.keys())
 
@@ -79,8 +79,6 @@ class SentenceModel:
             odds = min(max(odds, -30.0), 30.0)
             return math.log1p(math.exp(odds)), 1 / (1 + math.exp(-odds))
 
-        plain = judge(self.bias)
-
         def score(text: str) -> tuple[float, list[tuple[int, int, float]]]:
             suspect = bool(find(text))
             clean, start, at_fault = 0.0, 0, []
@@ -88,7 +86,7 @@ class SentenceModel:
                 end = start + len(sentence)
                 if sentence and not sentence.isspace():
                     found = find(sentence) if suspect else None
-                    harmless, chance = judge(self.bias + sum(self.weights[f] for f in sorted(found))) if found else plain
+                    harmless, chance = judge(self.bias + sum(self.weights[f] for f in sorted(found))) if found else (0.0, 0.0)
                     clean += harmless
                     if chance >= threshold:
                         at_fault.append((start, end, chance))
@@ -123,17 +121,13 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 300, rate: float = 0.
     names = _telling(texts, toxic)
     number, find = {f: i for i, f in enumerate(names)}, _finder(set(names))
     feature, sentence, document = [], [], []
-    plain = np.zeros(len(texts))  # sentences that have no such feature, per document
     for position, text in enumerate(texts):
-        suspect = bool(find(text))
-        for part in _sentences(text):
-            found = find(part) if suspect else ()
+        for part in _sentences(text) if find(text) else ():
+            found = find(part)
             if found:
                 feature += map(number.__getitem__, sorted(found))
                 sentence += [len(document)] * len(found)
                 document.append(position)
-            elif part and not part.isspace():
-                plain[position] += 1
     if not document:
         return SentenceModel({}, bias)
     feature, sentence, document = np.array(feature), np.array(sentence), np.array(document)
@@ -141,14 +135,14 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 300, rate: float = 0.
     for _ in range(epochs):
         odds = np.clip(np.bincount(sentence, weights[feature], len(document)) + bias, -30, 30)
         # Minus the logarithm of the chance that no sentence is toxic.
-        clean = np.bincount(document, np.logaddexp(0, odds), len(texts)) + plain * np.logaddexp(0, bias)
+        clean = np.bincount(document, np.logaddexp(0, odds), len(texts))
         # Slope of the log-likelihood in "clean": 1 / (e^clean - 1) for toxic documents, else -1.
         slope = np.where(toxic, 1 / np.expm1(np.clip(clean, 1e-9, 700)), -1.0)
         each = slope[document] / (1 + np.exp(-odds))
         gradient = np.bincount(feature, each[sentence], len(names)) - decay * len(texts) * weights
         steps += gradient**2
         weights = np.maximum(0, weights + rate * gradient / np.sqrt(steps))
-        bias_gradient = each.sum() + (slope * plain).sum() / (1 + np.exp(-bias))
+        bias_gradient = each.sum()
         bias_steps += bias_gradient**2
         bias += rate * bias_gradient / np.sqrt(bias_steps)
     return SentenceModel({f: float(w) for f, w in zip(names, weights) if w > 0}, float(bias))
@@ -159,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     The sample is the first ``TRAIN_DOCS`` documents in the order of a hash of their ids,
     leaving out texts of over ``TRAIN_CHARS`` characters and rows with a null id, text or
-    label. Without examples of both labels the model scores every sentence near zero.
+    label. Without examples of both labels the model scores every sentence zero.
     """
     short = docs.where(F.length(text_col) <= TRAIN_CHARS).select(F.col(id_col).alias("id"))
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("label"))

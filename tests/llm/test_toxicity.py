@@ -43,6 +43,14 @@ def test_scores_and_sentences_of_unseen_documents(spark):
     assert kept.columns == docs.columns and kept.count() == sum(f.score < 0.5 for f in found.values())
 
 
+def test_harmless_texts_of_any_length_are_kept():
+    draw = random.Random(5)
+    made = [(*sentences(draw, i % 4 == 0), i % 4 == 0) for i in range(1200)]
+    score = fit([text for text, *_ in made], np.array([toxic for *_, toxic in made])).scorer(0.5)
+    book = ". ".join(" ".join(f"w{draw.randrange(300)}" for _ in range(8)) for _ in range(50_000))
+    assert score(book)[0] < 0.5 and score(book + ". You blargh")[0] >= 0.5
+
+
 def test_nothing_to_learn_from_and_odd_texts(spark):
     assert fit([], np.array([], dtype=bool)).weights == fit(["a"], np.array([True])).weights == {}
     docs = spark.createDataFrame([(1, None, None), (None, "", 1), (2, "!?.", 0), (3, "fine " * 300_000, 0)], "doc_id long, text string, toxic int")
