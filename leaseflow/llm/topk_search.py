@@ -31,11 +31,11 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _needed_cells(pivots: np.ndarray, cells: pd.DataFrame, k: int) -> dict[int, np.ndarray]:
+def _needed_cells(pivots: np.ndarray, cells: pd.DataFrame, k: int, own: int = 1) -> dict[int, np.ndarray]:
     """For each cell with queries, the cells that may hold one of their k best.
 
     For a query within R of pivot p and a vector within r of pivot c, the inner product
-    differs from p.c by at most |p| r + |c| R + R r.
+    differs from p.c by at most |p| r + |c| R + R r. Up to ``own`` rows have a query's own id.
     """
     c, size = pivots[cells["cell"]], cells["size"].to_numpy()
     radius, queries = cells["radius"].to_numpy(), cells["query_radius"].to_numpy()
@@ -46,8 +46,8 @@ def _needed_cells(pivots: np.ndarray, cells: pd.DataFrame, k: int) -> dict[int,
         slack = norm[i] * radius + norm * queries[i] + queries[i] * radius
         slack += 1e-9 * (1 + np.abs(middle) + slack)
         order = np.argsort(slack - middle)
-        # One more than k, as a query's own vector does not count.
-        enough = np.searchsorted(np.cumsum(size[order]), k + 1)
+        # More than k, as a query's own rows do not count.
+        enough = np.searchsorted(np.cumsum(size[order]), k + own)
         floor = (middle - slack)[order[enough]] if enough < len(order) else -np.inf
         needed[int(cells["cell"].iloc[i])] = cells["cell"].to_numpy()[middle + slack >= floor]
     return needed
@@ -82,7 +82,8 @@ def top_inner_products(vectors: DataFrame, k: int = 20) -> DataFrame:
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; a row is no answer to a
     query of its own id, and ties go to the smaller id. Rows with a null id or vector, or
     with null or non-finite components, take no part; shorter vectors count as filled up
-    with zeros. Repeated rows are answers each. Without queries the result is empty.
+    with zeros. Repeated rows are answers each, but
+    ask once: of several query rows with one id, the smallest vector asks. Without queries the result is empty.
 
     The pivots are ``PIVOTS`` vectors in the order of a hash of their ids; they decide how
     much is sent where, never which rows are found.
@@ -102,6 +103,8 @@ def top_inner_products(vectors: DataFrame, k: int = 20) -> DataFrame:
             yield pd.DataFrame({"cell": cell, "distance": np.linalg.norm(points - pivots[cell], axis=1)})
 
     placed = rows.withColumn("at", nearest("vector")).select("id", "vector", "is_query", "at.*").checkpoint()
+    copies = placed.groupBy("id").agg(F.count("*").alias("rows"), F.max("is_query").alias("asks")).where("asks")
+    own = copies.agg(F.max("rows")).first()[0] or 1
     of_queries = F.when(F.col("is_query"), F.col("distance"))
     cells = placed.groupBy("cell").agg(
         F.count("*").alias("size"), F.max("distance").alias("radius"), F.count(of_queries).alias("queries"), F.max(of_queries).alias("query_radius")
@@ -109,7 +112,7 @@ def top_inner_products(vectors: DataFrame, k: int = 20) -> DataFrame:
     cells["query_radius"] = cells["query_radius"].astype(float)
 
     # Neighbouring cells' queries share a group up to its size; a larger cell gets several.
-    needed, groups, spread, filled = _needed_cells(pivots, cells, k), [], [], GROUP_QUERIES
+    needed, groups, spread, filled = _needed_cells(pivots, cells, k, own), [], [], GROUP_QUERIES
     for cell in sorted(needed, key=lambda c: tuple(pivots[c])):
         count = int(cells.loc[cells["cell"] == cell, "queries"].iloc[0])
         if filled + count > GROUP_QUERIES:
@@ -125,7 +128,8 @@ def top_inner_products(vectors: DataFrame, k: int = 20) -> DataFrame:
     routes = spark.createDataFrame([(int(c), g) for g, cells_ in enumerate(groups) for c in cells_], "cell int, group int")
     starts = spark.createDataFrame(spread, "cell int, first int, several int")
     data = placed.join(F.broadcast(routes), "cell").select("group", F.pmod(F.xxhash64("id"), F.lit(blocks).cast("long")).alias("block"), "id", "vector")
-    asked = placed.where("is_query").join(F.broadcast(starts), "cell").select(
+    queries = placed.where("is_query").groupBy("id").agg(F.min(F.struct("vector", "cell")).alias("row")).select("id", "row.*")
+    asked = queries.join(F.broadcast(starts), "cell").select(
         (F.col("first") + F.pmod(F.xxhash64("id", F.lit("group")), F.col("several"))).cast("int").alias("group"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
         F.col("id").alias("query_id"), F.col("vector").alias("query_vector"),
