@@ -7,6 +7,7 @@ settings to the whole table, and returns ids with small digests of the result.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from leaseflow.llm.sharding import assign_shards, even_tree, shard_of, with_new_
 from leaseflow.llm.simhash_dedup import near_copies
 from leaseflow.llm.topk_search import top_inner_products
 from leaseflow.llm.url_filter import Rule, judge_urls
+from leaseflow.llm.warc import read_archives, write_archives
+from leaseflow.storage import output_dir
 from leaseflow.tables import read_table
 
 URL_RULES = (
@@ -133,3 +136,13 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = F.sha2(folded(F.col("text")), 256).alias("text_sha256")
     found = exact_copies(read_table(spark, sf_dir, "documents"), carry=[digest])
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives and read them back: type, size and digest of every record."""
+    path = output_dir(spark, sf_dir, "archives", uuid.uuid4().hex)
+    write_archives(read_table(spark, sf_dir, "pages"), path)
+    page_id = lambda name: F.nullif(F.substring_index(name, ":", -1), F.lit("")).cast("long")
+    return read_archives(spark, path, with_payload=False).select(
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"), "problem"
+    )
