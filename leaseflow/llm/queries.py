@@ -19,6 +19,7 @@ from leaseflow.llm.mixing import mix_sources
 from leaseflow.llm.packing import pack_documents
 from leaseflow.llm.sharding import assign_shards, even_tree, shard_of, with_new_shard, with_slots
 from leaseflow.llm.simhash_dedup import near_copies
+from leaseflow.llm.token_alignment import align_tokens
 from leaseflow.llm.topk_search import top_inner_products
 from leaseflow.llm.url_filter import Rule, judge_urls
 from leaseflow.llm.warc import read_archives, write_archives
@@ -35,9 +36,9 @@ URL_RULES = (
 SHARDS = 16
 
 
-def tokenizer_path() -> str:
-    """The word tokenizer in the folder that TOKENIZER_DIR names on every node."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(file: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names on every node."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def embedding_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,3 +147,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_archives(spark, path, with_payload=False).select(
         page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"), "problem"
     )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary align in every document."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return align_tokens(read_table(spark, sf_dir, "documents"), *paths).withColumnRenamed("groups", "groups_sha256")
