@@ -2,30 +2,41 @@
 
 Where tokens of both end at the same byte, a text falls into groups. Most groups are one
 token of each with the same bytes; these are counted in a vector as long as the
-vocabulary. Only pairs from irregular groups are shuffled. Both tokenizers treat what
-lies between a space and the next by itself, so each distinct stretch is aligned once.
+vocabulary. Only pairs from irregular groups are shuffled. Neither tokenizer joins a word
+to the white space or the punctuation behind it, so each distinct word is aligned once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from leaseflow.storage import shared_dir
+
 #: Pairs from irregular groups whose counts every task gets, the most frequent ones. Any other
 #: pair has at most one in so many of all links, so that joining those leaves no large groups.
 FREQUENT_PAIRS = 1 << 18
-_CACHED_STRETCHES, _CACHED_LENGTH = 400_000, 64
-#: Pairs and documents gathered before they are handed to Spark.
-_BATCH_PAIRS, _BATCH_ROWS = 1 << 20, 4096
-#: A stretch starts at a space behind a character that isn't white space.
-_STRETCH = re.compile(r"(?<=\S)(?= )")
+_CACHED_STRETCHES, _CACHED_LENGTH = 500_000, 64
+#: Alignments are handed on once they hold so many bytes.
+_BATCH_BYTES = 1 << 23
+#: A stretch starts at a space or single line break behind a character that isn't white space.
+_STRETCH = re.compile(r"(?<=\S)(?= |\n\S)")
+#: A plain word, and the parts of a stretch that are aligned on their own.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(rf"(\n?)({_WORD.pattern})([.,;:!?]*)")
+#: Pieces that would reach over the end of such a part.
+_CROSSING = re.compile(r"[^▁]▁|\n|[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
 #: A pair is held as one number: the first vocabulary's id times this, plus the second's.
 _PAIR = 1 << 32
 
@@ -37,38 +48,15 @@ def byte_level_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(rest)}
 
 
-def aligned_groups(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """``(a_start, a_stop, b_start, b_stop)`` token ranges of the groups between common ends; both lists end alike."""
-    a_start = b_start = i = j = 0
-    while i < len(a_ends):
-        if a_ends[i] == b_ends[j]:
-            i, j = i + 1, j + 1
-            yield a_start, i, b_start, j
-            a_start, b_start = i, j
-        elif a_ends[i] < b_ends[j]:
-            i += 1
-        else:
-            j += 1
-
-
-def overlaps(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
-    """Positions of all tokens whose byte ranges overlap; both lists end alike."""
-    i = j = 0
-    while i < len(a_ends):
-        yield i, j
-        a, b = a_ends[i], b_ends[j]
-        i, j = i + (a <= b), j + (b <= a)
-
-
 class Aligner(dict):
     """Alignments of texts by a byte-level tokenizer (A) and a sentence-piece model (B).
 
-    An alignment is ``(tokens of A, tokens of B, groups, links, group text, same, mixed)``:
-    ``same`` holds the A ids of one-to-one groups with equal bytes as 32-bit, ``mixed`` the
-    pairs of all other links as 64-bit integers.
+    An alignment is ``(tokens of A, tokens of B, groups, group text, same, mixed)``: ``same``
+    holds the A ids of one-to-one groups with equal bytes as 32-bit, ``mixed`` the pairs of
+    all other links as 64-bit integers.
     """
 
-    NOTHING = (0, 0, 0, 0, b"", b"", b"")
+    NOTHING = (0, 0, 0, b"", b"", b"")
 
     def __init__(self, a_path: str, b_path: str):
         super().__init__()
@@ -78,38 +66,63 @@ class Aligner(dict):
         self.a, self.b = Tokenizer.from_file(a_path), sentencepiece.SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         letters = byte_level_characters()
+        self.letters = {byte: letter for letter, byte in letters.items()}
         special = {n for n, token in self.a.get_added_tokens_decoder().items() if token.special}
-        size = self.a.get_vocab_size()
         as_bytes = lambda token: bytes(letters[c] for c in token)
-        self.a_bytes = [b"" if n in special else as_bytes(self.a.id_to_token(n)) for n in range(size)]
+        self.a_bytes = [b"" if n in special else as_bytes(self.a.id_to_token(n)) for n in range(self.a.get_vocab_size())]
         pieces = [self.b.id_to_piece(n) for n in range(self.b.vocab_size())]
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(n) else piece.replace("▁", " ").encode() for n, piece in enumerate(pieces)
         ]
         # Of B ids with equal bytes the ordinary piece counts, not the single byte.
         ids = {token: n for want_byte in (True, False) for n, token in enumerate(self.b_bytes) if self.b.is_byte(n) == want_byte}
-        self.same_b = np.array([ids.get(token, -1) if token else -1 for token in self.a_bytes], dtype=np.int64)
-        self.splits = not any(re.search(r"[^▁]▁", piece) for piece in pieces)
+        self.same_b = [ids.get(token, -1) if token else -1 for token in self.a_bytes]
+        self.splits = not any(_CROSSING.search(piece) for piece in pieces)
+
+    def _a_ids(self, stretch: str) -> list[int]:
+        if _WORD.fullmatch(stretch):  # goes to the tokenizer's model as it is
+            return [t.id for t in self.a.model.tokenize(stretch.encode().decode("latin-1").translate(self.letters))]
+        return self.a.encode(stretch, add_special_tokens=False).ids
+
+    def _b_ids(self, stretch: str) -> list[int]:
+        """The model puts a space first; where there is none, a line break keeps that apart."""
+        return self.b.encode(stretch[1:]) if stretch[0] == " " else self.b.encode(f"\n{stretch}")[2:]
 
     def _align(self, stretch: str) -> tuple | None:
-        """The alignment of a text that starts with a space; nothing if a tokenizer changes its bytes."""
-        a_ids, b_ids = self.a.encode(stretch, add_special_tokens=False).ids, self.b.encode(stretch[1:])
+        """The alignment of a text; nothing if a tokenizer changes its bytes."""
+        a_ids, b_ids = self._a_ids(stretch), self._b_ids(stretch)
         a_tokens, b_tokens = [self.a_bytes[n] for n in a_ids], [self.b_bytes[n] for n in b_ids]
         if not b"".join(a_tokens) == b"".join(b_tokens) == stretch.encode():
             return None
-        a_ends, b_ends = np.cumsum([*map(len, a_tokens)]).tolist(), np.cumsum([*map(len, b_tokens)]).tolist()
-        same, mixed, shown, links = [], [], [], 0
-        for a0, a1, b0, b1 in aligned_groups(a_ends, b_ends):
-            shown.append(f"{','.join(map(str, a_ids[a0:a1]))}|{','.join(map(str, b_ids[b0:b1]))}")
-            links += a1 - a0 + b1 - b0 - 1
-            if a1 - a0 == b1 - b0 == 1 and self.same_b[a_ids[a0]] == b_ids[b0]:
-                same.append(a_ids[a0])
-            else:
-                mixed += [a_ids[a0 + i] * _PAIR + b_ids[b0 + j] for i, j in overlaps(a_ends[a0:a1], b_ends[b0:b1])]
-        packed = np.array(same, dtype=np.int32).tobytes(), np.array(mixed, dtype=np.int64).tobytes()
-        return len(a_ids), len(b_ids), len(shown), links, ";".join(shown).encode(), *packed
+        same, mixed, links, shown, i, j, a_start, b_start = array("i"), array("q"), [], [], 0, 0, 0, 0
+        a_end, b_end = len(a_tokens[0]), len(b_tokens[0])
+        while True:
+            links.append(a_ids[i] * _PAIR + b_ids[j])
+            ended, i, j = a_end - b_end, i + (a_end <= b_end), j + (b_end <= a_end)
+            if not ended:
+                if len(links) == 1 and self.same_b[a_ids[a_start]] == b_ids[b_start]:
+                    same.append(a_ids[a_start])
+                else:
+                    mixed.extend(links)
+                shown.append(f"{','.join(map(str, a_ids[a_start:i]))}|{','.join(map(str, b_ids[b_start:j]))}")
+                links, a_start, b_start = [], i, j
+                if i == len(a_ids):
+                    return i, j, len(shown), ";".join(shown).encode(), same.tobytes(), mixed.tobytes()
+            if ended <= 0:
+                a_end += len(a_tokens[i])
+            if ended >= 0:
+                b_end += len(b_tokens[j])
+
+    @staticmethod
+    def _joined(found: list[tuple]) -> tuple:
+        a, b, groups, shown, same, mixed = zip(*found)
+        return sum(a), sum(b), sum(groups), b";".join(shown), b"".join(same), b"".join(mixed)
 
     def __missing__(self, stretch: str) -> tuple | None:
+        parts = _PARTS.fullmatch(stretch)
+        if parts and parts[2] != stretch:
+            found = [self[part] for part in parts.groups() if part]
+            return None if None in found else self._joined(found)
         found = self._align(stretch)
         if len(stretch) <= _CACHED_LENGTH:
             if len(self) >= _CACHED_STRETCHES:
@@ -121,40 +134,71 @@ class Aligner(dict):
         """The alignment of a space and ``text``; no tokens if it is empty or a tokenizer changes its bytes."""
         if not text:
             return self.NOTHING
-        stretches = _STRETCH.split(f" {text}") if self.splits else [f" {text}"]
-        found = [self[s] for s in stretches]
-        if None in found:
-            return self._align(f" {text}") or self.NOTHING
-        a, b, groups, links, shown, same, mixed = zip(*found)
-        return sum(a), sum(b), sum(groups), sum(links), b";".join(shown), b"".join(same), b"".join(mixed)
+        found = [self[stretch] for stretch in _STRETCH.split(f" {text}")] if self.splits else [None]
+        return self._align(f" {text}") or self.NOTHING if None in found else self._joined(found)
 
 
-def link_counts(docs: DataFrame, a_path: str, b_path: str, text_col: str = "text") -> DataFrame:
-    """How many links of the whole corpus hold each pair of ids: ``a``, ``b``, ``n`` and whether that is the ``best`` of ``b``."""
+@lru_cache(maxsize=1)
+def shared_aligner(a_path: str, b_path: str) -> Aligner:
+    """The aligner last used in this process, so that the tasks that follow each other in it share what it learned."""
+    return Aligner(a_path, b_path)
+
+
+def _aligned(docs: DataFrame, a_path: str, b_path: str, id_col: str, text_col: str) -> DataFrame:
+    """The alignment of every document with a row number, written out so that texts are tokenised only once."""
+    counts = ("n_a", "n_b", "n_groups")
+    schema = pa.schema({
+        "id": to_arrow_type(docs.schema[id_col].dataType), **dict.fromkeys(counts, pa.int64()),
+        "groups": pa.string(), "same": pa.binary(), "mixed": pa.binary(),
+    })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, mixed, size = Aligner(a_path, b_path), [], 0
-        same = np.zeros(len(aligner.same_b), dtype=np.int64)
+        aligner = shared_aligner(a_path, b_path)
+        for batch in batches:
+            found, size = [], 0
+            for key, text in zip(*batch.columns):
+                *sizes, shown, same, mixed = aligner.text(text.as_py())
+                found.append((key.as_py(), *sizes, hashlib.sha256(shown).hexdigest() if shown else "", same, mixed))
+                size += len(same) + len(mixed)
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), schema.types)], schema=schema)
+                    found, size = [], 0
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), schema.types)], schema=schema)
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(id_col, text_col).mapInArrow(run, f"id {id_type}, n_a long, n_b long, n_groups long, groups string, same binary, mixed binary")
+    path = f"{shared_dir(docs.sparkSession)}/alignments-{uuid.uuid4().hex}"
+    rows.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-        def rows(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(pairs // _PAIR), pa.array(pairs % _PAIR), pa.array(counts)], ["a", "b", "n"])
 
+def link_counts(aligned: DataFrame, same_b: list[int]) -> DataFrame:
+    """How many links of all documents hold each ``pair`` of ids, as ``n``, and whether no other pair of its B id has more, as ``best``.
+
+    ``same_b`` gives the B id with the same bytes as each A id.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixed, size = [], 0
+        same = np.zeros(len(same_b), dtype=np.int64)
+        rows = lambda pairs, counts: pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(counts, pa.int64())], ["pair", "n"])
         for batch in batches:
-            for text in batch.column(0):
-                *_, regular, irregular = aligner.text(text.as_py())
-                same += np.bincount(np.frombuffer(regular, np.int32), minlength=len(same))
-                mixed.append(irregular)
-                size += len(irregular) // 8
-                if size >= _BATCH_PAIRS:
+            for regular, irregular in zip(*batch.columns):
+                same += np.bincount(np.frombuffer(regular.as_buffer(), np.int32), minlength=len(same))
+                mixed.append(irregular.as_py())
+                size += len(mixed[-1])
+                if size >= _BATCH_BYTES:
                     yield rows(*np.unique(np.frombuffer(b"".join(mixed), np.int64), return_counts=True))
                     mixed, size = [], 0
         yield rows(*np.unique(np.frombuffer(b"".join(mixed), np.int64), return_counts=True))
         seen = np.flatnonzero(same)
-        yield rows(seen * _PAIR + aligner.same_b[seen], same[seen])
+        yield rows(seen * _PAIR + np.array(same_b)[seen], same[seen])
 
-    counts = docs.select(text_col).mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint()
-    most = counts.groupBy("b").agg(F.max("n").alias("most"))
-    return counts.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
+    counts = aligned.select("same", "mixed").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).checkpoint()
+    b = F.pmod("pair", F.lit(_PAIR)).alias("b")
+    most = counts.groupBy(b).agg(F.max("n").alias("most"))
+    return counts.select("pair", "n", b).join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -167,51 +211,33 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
     Null and empty texts, and those whose bytes a tokenizer changes, have zeros and an
     empty ``groups``. Repeated rows and missing ids are kept; an empty table gives no rows.
     """
-    totals = link_counts(docs, a_path, b_path, text_col).withColumn("pair", F.col("a") * _PAIR + F.col("b")).checkpoint()
-    known = totals.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).select("pair", "n", "best").toPandas().sort_values("pair")
+    aligned = _aligned(docs, a_path, b_path, id_col, text_col)
+    same_b = shared_aligner(a_path, b_path).same_b
+    totals = link_counts(aligned, same_b).checkpoint()
+    known = totals.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
     table = docs.sparkSession.sparkContext.broadcast([known[name].to_numpy() for name in ("pair", "n", "best")])
-    names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    rare = pa.list_(pa.struct({"pair": pa.int64(), "times": pa.int64()}))
-    schema = pa.schema({id_col: to_arrow_type(docs.schema[id_col].dataType), **dict.fromkeys(names, pa.int64()), "groups": pa.string(), "rare": rare})
+    links = "struct<n_best: long, count_sum: long, rare: array<struct<pair: long, times: long>>>"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, found = Aligner(a_path, b_path), []
+    @F.pandas_udf(links)
+    def weigh(same: pd.Series, mixed: pd.Series) -> pd.DataFrame:
         pairs, n, best = table.value
-
-        def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = np.minimum(np.searchsorted(pairs, wanted), max(len(pairs) - 1, 0))
-            return at, pairs[at] == wanted if len(pairs) else np.zeros(len(wanted), dtype=bool)
-
-        regular = np.arange(len(aligner.same_b)) * _PAIR + aligner.same_b
-        at, is_known = look_up(regular)
-        # Frequencies by A id, for one-to-one groups; unknown ones are rare and looked up like other pairs.
-        same_n, same_best = (np.where(is_known, values[at], 0) if len(pairs) else np.zeros(len(regular)) for values in (n, best))
-        for batch in batches:
-            for key, text in zip(*batch.columns):
-                *counts, shown, same, mixed = aligner.text(text.as_py())
-                same, mixed = np.frombuffer(same, np.int32), np.frombuffer(mixed, np.int64)
-                at, frequent = look_up(mixed)
-                at = at[frequent]
-                left = np.concatenate([mixed[~frequent], regular[same[~is_known[same]]]])
-                sums = (int(same_best[same].sum() + (best[at].sum() if len(at) else 0)), int(same_n[same].sum() + (n[at].sum() if len(at) else 0)))
-                groups = hashlib.sha256(shown).hexdigest() if shown else ""
-                rest = [{"pair": p, "times": t} for p, t in zip(*(x.tolist() for x in np.unique(left, return_counts=True)))]
-                found.append((key.as_py(), *counts, *sums, groups, rest))
-                if len(found) >= _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
-                    found = []
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    columns = ", ".join(f"{name} long" for name in names)
-    aligned = docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, {columns}, groups string, rare array<struct<pair: long, times: long>>")
-    # Written out, so that row numbers stay the same when a task is repeated.
-    aligned = aligned.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare_links = aligned.select("row", F.inline("rare")).join(totals.select("pair", "n", "best"), "pair")
-    more = rare_links.groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("n") * F.col("times")).alias("more_count")
-    )
-    add = lambda name, other: (F.col(name) + F.coalesce(other, F.lit(0))).alias(name)
-    return aligned.join(more, "row", "left").select(
-        f"`{id_col}`", *names[:4], add("n_best", "more_best"), add("count_sum", "more_count"), "groups"
+        regular, found = np.arange(len(same_b)) * _PAIR + np.array(same_b), []
+        for a_ids, others in zip(same, mixed):
+            wanted = np.concatenate([regular[np.frombuffer(a_ids, np.int32)], np.frombuffer(others, np.int64)])
+            wanted, times = np.unique(wanted, return_counts=True)
+            at = np.searchsorted(pairs, wanted)
+            frequent = pairs[np.minimum(at, len(pairs) - 1)] == wanted if len(pairs) else np.zeros(len(wanted), dtype=bool)
+            at, often = at[frequent], times[frequent]
+            rare = [{"pair": p, "times": t} for p, t in zip(wanted[~frequent].tolist(), times[~frequent].tolist())]
+            found.append((int(often[best[at]].sum()) if len(at) else 0, int((often * n[at]).sum()) if len(at) else 0, rare))
+        return pd.DataFrame(found, columns=["n_best", "count_sum", "rare"])
+
+    weighed = aligned.select("row", weigh("same", "mixed").alias("links")).select("row", "links.*").checkpoint()
+    # Each link to a rare pair is looked up by a join, then all are added to the document's sums.
+    rare = weighed.select("row", F.inline("rare")).join(totals, "pair")
+    parts = weighed.select("row", "n_best", "count_sum").unionByName(
+        rare.select("row", F.when(F.col("best"), F.col("times")).otherwise(0).alias("n_best"), (F.col("n") * F.col("times")).alias("count_sum"))
     )
+    sums = parts.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    n_links = (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links")
+    return aligned.join(sums, "row").select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", "groups")
