@@ -30,15 +30,17 @@ FREQUENT_PAIRS = 1 << 18
 _CACHED_STRETCHES, _CACHED_LENGTH = 500_000, 64
 #: Alignments are handed on once they hold so many bytes.
 _BATCH_BYTES = 1 << 23
-#: A stretch starts at a space or single line break behind a character that isn't white space.
-_STRETCH = re.compile(r"(?<=\S)(?= |\n\S)")
+#: A stretch is white space and what follows up to the next white space. Carriage returns go with what is before them.
+_STRETCH = re.compile(r"\s*\S+(?:\r\s*\S*)*+|\s+")
 #: A plain word, and the parts of a stretch that are aligned on their own.
 _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _PARTS = re.compile(rf"(\n?)({_WORD.pattern})([.,;:!?]*)")
 #: Pieces that would reach over the end of such a part.
-_CROSSING = re.compile(r"[^▁]▁|\n|[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
+_CROSSING = re.compile(r"[^▁\s](?!\r)[▁\s]|\n|[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
 #: A pair is held as one number: the first vocabulary's id times this, plus the second's.
 _PAIR = 1 << 32
+#: Turns lists of ids in text form into ids with commas between them.
+_NO_BRACKETS = str.maketrans("", "", "[] ")
 
 
 def byte_level_characters() -> dict[str, int]:
@@ -94,24 +96,29 @@ class Aligner(dict):
         a_tokens, b_tokens = [self.a_bytes[n] for n in a_ids], [self.b_bytes[n] for n in b_ids]
         if not b"".join(a_tokens) == b"".join(b_tokens) == stretch.encode():
             return None
-        same, mixed, links, shown, i, j, a_start, b_start = array("i"), array("q"), [], [], 0, 0, 0, 0
+        same, mixed, links, shown, i, j, a_start, b_start = [], [], [], [], 0, 0, 0, 0
         a_end, b_end = len(a_tokens[0]), len(b_tokens[0])
         while True:
             links.append(a_ids[i] * _PAIR + b_ids[j])
-            ended, i, j = a_end - b_end, i + (a_end <= b_end), j + (b_end <= a_end)
-            if not ended:
+            if a_end < b_end:
+                i += 1
+                a_end += len(a_tokens[i])
+            elif b_end < a_end:
+                j += 1
+                b_end += len(b_tokens[j])
+            else:
+                i, j = i + 1, j + 1
                 if len(links) == 1 and self.same_b[a_ids[a_start]] == b_ids[b_start]:
                     same.append(a_ids[a_start])
                 else:
-                    mixed.extend(links)
-                shown.append(f"{','.join(map(str, a_ids[a_start:i]))}|{','.join(map(str, b_ids[b_start:j]))}")
-                links, a_start, b_start = [], i, j
+                    mixed += links
+                shown.append(f"{a_ids[a_start:i]}|{b_ids[b_start:j]}")
                 if i == len(a_ids):
-                    return i, j, len(shown), ";".join(shown).encode(), same.tobytes(), mixed.tobytes()
-            if ended <= 0:
-                a_end += len(a_tokens[i])
-            if ended >= 0:
-                b_end += len(b_tokens[j])
+                    break
+                links, a_start, b_start = [], i, j
+                a_end, b_end = a_end + len(a_tokens[i]), b_end + len(b_tokens[j])
+        groups = ";".join(shown).translate(_NO_BRACKETS).encode()
+        return i, j, len(shown), groups, array("i", same).tobytes(), array("q", mixed).tobytes()
 
     @staticmethod
     def _joined(found: list[tuple]) -> tuple:
@@ -134,7 +141,7 @@ class Aligner(dict):
         """The alignment of a space and ``text``; no tokens if it is empty or a tokenizer changes its bytes."""
         if not text:
             return self.NOTHING
-        found = [self[stretch] for stretch in _STRETCH.split(f" {text}")] if self.splits else [None]
+        found = list(map(self.__getitem__, _STRETCH.findall(f" {text}"))) if self.splits else [None]
         return self._align(f" {text}") or self.NOTHING if None in found else self._joined(found)
 
 

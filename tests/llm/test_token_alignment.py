@@ -18,7 +18,7 @@ PATHS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_b
 TEXTS = [
     "The cat sat.", "the  cat\n\n sat \n on\tit", " lead and trail ", "", None, "Ünïcödé naïveté 😀😀 漢字かな", "▁ is no space", "a b   c \x1c d",
     "<|endoftext|> is text, as <s> is", "don't DON'T we'll 12345 67", "\n", " ", "\x00\x01", "anananananan" * 30, "x" * 5000, "The cat sat.", "é ﬁ Å",
-    "word " * 3000, "!!??..,, --- ===",
+    "word " * 3000, "if (x) {\r\n\r\n  y();\r\n}\r\r\n", "tab\tand\u3000wide\xa0space \r", "!!??..,, --- ===",
 ]
 
 
