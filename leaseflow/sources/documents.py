@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leaseflow.functions.text import null_if_missing, parse_money
 from leaseflow.schemas import AGREEMENT_FIELDS, MONEY
+from leaseflow.sources.csv_text import CsvError, read_csv_text
 
 _FIELDS = (*AGREEMENT_FIELDS, "remarks")
 _ROWS_AT_ONCE = 10_000
@@ -24,13 +23,9 @@ def document_records(name: str, content: str | None) -> Iterator[tuple]:
     an unclosed quote, a record longer than its header or no column for an agreement
     field raises an error that names the file.
     """
-    csv.field_size_limit((1 << 31) - 1)
-    records = csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""), strict=True)
     positions, width = None, 0
     try:
-        for record in records:
-            if not record:
-                continue
+        for line, record in read_csv_text((content or "").removeprefix("\ufeff")):
             if positions is None:
                 missing = set(AGREEMENT_FIELDS) - set(record)
                 if missing:
@@ -38,9 +33,9 @@ def document_records(name: str, content: str | None) -> Iterator[tuple]:
                 positions, width = [record.index(f) if f in record else None for f in _FIELDS], len(record)
                 continue
             if len(record) > width:
-                raise ValueError(f"line {records.line_num} has more fields than the header")
+                raise ValueError(f"line {line} has more fields than the header")
             yield (name, *[record[p] if p is not None and p < len(record) else None for p in positions])
-    except (csv.Error, ValueError) as error:
+    except (CsvError, ValueError) as error:
         raise ValueError(f"malformed export {name}: {error}") from error
 
 

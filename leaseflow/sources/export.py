@@ -7,15 +7,13 @@ is not a number) and leaves dates as text for the cleaning step.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaseflow.functions.text import MISSING_TOKENS, null_if_missing, parse_money
 from leaseflow.schemas import AGREEMENT_FIELDS, EXPORT_LINEAGE_FIELDS, MONEY
+from leaseflow.sources.csv_text import read_csv_records
 
 
 def normalise_export(raw: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
@@ -48,24 +46,15 @@ def read_export_csv(
     """Read export CSV files (a file, folder or glob) binding columns by header name.
 
     Files may have any number of columns in any order, and quoted fields may hold
-    commas, doubled quotes and line breaks. A record containing all eight agreement
-    field names is its file's header, and every other record's values are taken from
-    the positions that their names have there. Headers are found in a first pass, whose
-    only result for the Spark driver is the largest number of columns. A file without a
-    header fails the job instead of losing its rows. When the files carry no
-    ``export_file`` column, the source file name is recorded in it.
+    commas, doubled quotes and line breaks; large files are read by several tasks. A
+    record containing all eight agreement field names is its file's header, and every
+    other record's values are taken from the positions that their names have there. A
+    file without a header, or with a quote that is never closed, fails the job instead
+    of losing its rows. When the files carry no ``export_file`` column, the source file
+    name is recorded in it.
     """
-    text = spark.read.text(path)
-    is_header = reduce(and_, [F.col("value").contains(name) for name in AGREEMENT_FIELDS])
-    width = text.where(is_header).agg(F.max(F.size(F.split("value", ",")))).first()[0] or len(AGREEMENT_FIELDS)
-
-    schema = ", ".join(f"_c{i} STRING" for i in range(width))
-    records = spark.read.schema(schema).csv(
-        path, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    rows = records.select(values.alias("_values"), F.input_file_name().alias("_file"))
-    names = F.transform("_values", lambda v: F.btrim(F.regexp_replace(v, "^\ufeff", "")))
+    rows = read_csv_records(spark, path).select(F.col("values").alias("_values"), F.col("file").alias("_file"))
+    names = F.transform("_values", F.btrim)
     is_header = F.size(F.array_intersect(names, F.array(*map(F.lit, AGREEMENT_FIELDS)))) == len(AGREEMENT_FIELDS)
     # Written out, so that a shuffle join can split the records of a large file.
     headers = rows.where(is_header).groupBy("_file").agg(F.first(names).alias("_header")).checkpoint()
@@ -77,7 +66,7 @@ def read_export_csv(
 
     def field(name: str):
         position = F.array_position(header, F.lit(name)).cast("int")
-        return F.when(position > 0, F.element_at(F.col("_values"), position))
+        return F.when(position > 0, F.try_element_at(F.col("_values"), position))
 
     present = list(AGREEMENT_FIELDS) + list(EXPORT_LINEAGE_FIELDS)
     out = rows.select(*[field(name).alias(name) for name in present], "_file")

@@ -35,6 +35,15 @@ def test_values_are_exact_and_columns_found_by_name(spark):
     ]
 
 
+def test_lone_carriage_returns_belong_to_their_value(spark):
+    # Made-up records; only LF and CRLF end a record.
+    content = f'{HEADER}\r\nL1,C\r1,"CAR\r",a,b,1,"E\r\nUR",act\rive\r\nL2,\r,,,,,,"x\ue000\r"'
+    assert sorted(load(spark, content), key=str) == [
+        ("f0", "L1", "C\r1", "CAR\r", "a", "b", Decimal("1.00"), "E\r\nUR", "act\rive", None),
+        ("f0", "L2", "\r", None, None, None, None, None, "x\ue000\r", None),
+    ]
+
+
 @pytest.mark.parametrize(
     "content", [f"{HEADER}\n1,2,3,4,5,6,7,8,9", f'{HEADER}\n"L1,2', "agreement_id,status\nL1,active", f"{HEADER}\nL1,,,,,abc,,"]
 )
