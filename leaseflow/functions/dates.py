@@ -108,6 +108,17 @@ def parse_date_sql(name: str, patterns: tuple[str, ...] = DATE_PATTERNS) -> str:
     return f"coalesce({', '.join(attempts)})"
 
 
+def parse_time(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
+    """Text to a date with its time of day, without a time zone; midnight where the text has no time.
+
+    The layouts decide whether a text is a real day and time, as in ``parse_date``.
+    """
+    text = trim_whitespace(F.col(c) if isinstance(c, str) else c)
+    part = lambda group: F.coalesce(F.nullif(F.regexp_extract(text, r"[T ](\d+):(\d+)(?::(\d+))?$", group), F.lit("")).cast("int"), F.lit(0))
+    time = F.make_dt_interval(F.lit(0), part(1), part(2), part(3).cast("decimal(18,6)"))
+    return parse_date(c, patterns).cast("timestamp_ntz") + time
+
+
 def parse_date_unguarded(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
     """The same parse without shape tests: every layout is attempted in turn."""
     text = trim_whitespace(F.col(c) if isinstance(c, str) else c)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaseflow.functions.dates import DATE_PATTERNS, parse_date
+from leaseflow.functions.dates import DATE_PATTERNS, parse_date, parse_time
 
 UNKNOWN_CUSTOMER = "UNKNOWN"
 DATE_COLUMNS = ("start_date", "end_date")
@@ -27,42 +27,46 @@ def normalise_status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", F.lower("status"))
 
 
-def _parsed_dates(df: DataFrame, patterns: tuple[str, ...]) -> dict:
-    """Expressions turning the date columns into DATE; columns already dates are left out."""
+def _parsed_dates(df: DataFrame, patterns: tuple[str, ...], keep_time: bool = False) -> dict:
+    """Expressions turning the date columns into DATE, or into times of day if these are kept; others are left out."""
     types = dict(df.dtypes)
     updates = {}
     for name in DATE_COLUMNS:
         kind = types[name]
-        if kind == "date":
+        if kind == "date" or keep_time and kind == "timestamp_ntz":
             continue
-        if kind.startswith("timestamp"):
+        if keep_time:
+            updates[name] = F.col(name).cast("timestamp_ntz") if kind == "timestamp" else parse_time(name, patterns)
+        elif kind.startswith("timestamp"):
             updates[name] = F.to_date(name)
         else:
             updates[name] = parse_date(name, patterns)
     return updates
 
 
-def parse_dates(df: DataFrame, patterns: tuple[str, ...] = DATE_PATTERNS) -> DataFrame:
+def parse_dates(df: DataFrame, patterns: tuple[str, ...] = DATE_PATTERNS, *, keep_time: bool = False) -> DataFrame:
     """Turn ``start_date`` and ``end_date`` into DATE columns.
 
     Text is parsed with the first matching layout in ``patterns``; failures are
     null. Columns that are already dates pass through, timestamps lose their time.
+    With ``keep_time`` the time of day stays: the columns become timestamps without a
+    time zone, at midnight where the text has no time.
     """
-    updates = _parsed_dates(df, patterns)
+    updates = _parsed_dates(df, patterns, keep_time)
     return df.withColumns(updates) if updates else df
 
 
-def flag_date_errors(df: DataFrame) -> DataFrame:
+def flag_date_errors(df: DataFrame, *, keep_time: bool = False) -> DataFrame:
     """``has_date_error``: either date is missing or could not be parsed."""
-    df = parse_dates(df)
+    df = parse_dates(df, keep_time=keep_time)
     return df.withColumn(
         "has_date_error", F.col("start_date").isNull() | F.col("end_date").isNull()
     )
 
 
-def flag_date_logic_errors(df: DataFrame) -> DataFrame:
-    """``has_date_logic_error``: both dates exist and the end is on or before the start."""
-    df = parse_dates(df)
+def flag_date_logic_errors(df: DataFrame, *, keep_time: bool = False) -> DataFrame:
+    """``has_date_logic_error``: both dates exist and the end is on or before the start, to the second with ``keep_time``."""
+    df = parse_dates(df, keep_time=keep_time)
     return df.withColumn(
         "has_date_logic_error",
         F.coalesce(F.col("end_date") <= F.col("start_date"), F.lit(False)),
@@ -95,12 +99,14 @@ def clean_agreements(
     csv_path: str | None = None,
     spark: SparkSession | None = None,
     patterns: tuple[str, ...] = DATE_PATTERNS,
+    keep_time: bool = False,
 ) -> DataFrame:
     """Clean agreement rows and append the three error flags, keeping every row.
 
     Steps: upper-case currency, lower-case status, parse dates, fill missing
     customer ids, then flag date errors, date-logic errors and payment errors,
-    exactly as the single-step functions of this module do. Extra columns are
+    exactly as the single-step functions of this module do. ``keep_time`` keeps times of
+    day, so an agreement from 09:00 to 17:00 is no date-logic error. Extra columns are
     carried through. ``df`` wins over ``csv_path``; with neither, a
     ``ValueError`` is raised. Cleaning an already cleaned frame changes nothing.
 
@@ -118,7 +124,7 @@ def clean_agreements(
             **_payment_without_nan(df),
             "currency": F.upper("currency"),
             "status": F.lower("status"),
-            **_parsed_dates(df, patterns),
+            **_parsed_dates(df, patterns, keep_time),
             "customer_id": F.coalesce(F.col("customer_id"), F.lit(UNKNOWN_CUSTOMER)),
         }
     )

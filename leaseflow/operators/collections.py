@@ -103,21 +103,49 @@ def monthly_collections(agreements: DataFrame, payments: DataFrame, rates: DataF
     )
 
 
-def balance_against_exposure(
-    borrowers: DataFrame, balance_currencies: DataFrame, agreements: DataFrame, rates: DataFrame, as_of: dt.date
-) -> DataFrame:
-    """Balance and monthly exposure of every customer in euros, at the rates of ``as_of``.
-
-    ``months_covered`` is how many months of instalments the balance would pay.
-    """
+def rates_at(rates: DataFrame, as_of: dt.date) -> DataFrame:
+    """The latest ``eur_rate`` of every currency on ``as_of``, marked for broadcast: one row per currency."""
     latest = (
         rates.where((F.col("rate_date") <= F.lit(as_of)) & F.col("eur_rate").isNotNull() & (F.upper("currency") != "EUR"))
         .groupBy(F.upper("currency").alias("currency"))
         .agg(F.max_by("eur_rate", "rate_date").alias("eur_rate"))
     )
     euro = rates.sparkSession.range(1).select(F.lit("EUR").alias("currency"), F.lit(1).cast("decimal(12,6)").alias("eur_rate"))
-    latest = F.broadcast(latest.union(euro))  # one row per currency
+    return F.broadcast(latest.union(euro))
+
+
+def exposure_subtotals(agreements: DataFrame, borrowers: DataFrame, rates: DataFrame, as_of: dt.date) -> DataFrame:
+    """Active exposure in euros by country, segment and asset type, with all subtotals and the grand total.
 
+    ``all_*`` tells the columns that a row takes together from those whose value is
+    missing. Agreements are added up per customer before customers are looked up.
+    """
+    plain = lambda name: F.upper(F.trim(name)).alias(name)
+    counted = agreements.where("lower(status) = 'active' and customer_id is not null and monthly_payment is not null")
+    euros = F.round(F.col("monthly_payment") * F.col("eur_rate"), 2).cast("decimal(22,2)")
+    held = (
+        counted.select("customer_id", plain("asset_type"), F.upper("currency").alias("currency"), "monthly_payment")
+        .join(rates_at(rates, as_of), "currency", "left")
+        .groupBy("customer_id", "asset_type")
+        .agg(F.count("*").alias("agreements"), F.sum(euros).alias("eur"), F.count_if(F.col("eur_rate").isNull()).alias("unconverted"))
+    )
+    rows = held.join(borrowers.select("customer_id", plain("country"), plain("segment")), "customer_id", "left")
+    split = {"country": "all_countries", "segment": "all_segments", "asset_type": "all_asset_types"}
+    return rows.cube(*split).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in split.items()],
+        F.sum("agreements").alias("agreements"), F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("eur"), F.lit(0)).cast(EURO_TOTAL).alias("exposure_eur"), F.sum("unconverted").alias("unconverted_agreements"),
+    ).where("agreements > 0")
+
+
+def balance_against_exposure(
+    borrowers: DataFrame, balance_currencies: DataFrame, agreements: DataFrame, rates: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Balance and monthly exposure of every customer in euros, at the rates of ``as_of``.
+
+    ``months_covered`` is how many months of instalments the balance would pay.
+    """
+    latest = rates_at(rates, as_of)
     counted = agreements.where("lower(status) = 'active' and customer_id is not null and monthly_payment is not null")
     exposure = (
         counted.select("customer_id", F.upper("currency").alias("currency"), "monthly_payment")

@@ -81,7 +81,7 @@ SELECT agreement_id, customer_id, annual_cost, full_years, extra_days, term_cost
 FROM costs
 """
 
-_INSTALMENTS_SQL = """
+INSTALMENTS_SQL = """
 SELECT agreement_id, upper(currency) AS currency, monthly_payment, CAST(start_date + to_months(CAST(n AS INTEGER)) AS DATE) AS day
 FROM loan_agreements, range(0, 600) r(n)
 WHERE start_date + to_months(CAST(n AS INTEGER)) < end_date
@@ -93,7 +93,7 @@ WITH paid AS (
   WHERE payment_date <= DATE '{AS_OF}' GROUP BY agreement_id),
 due AS (
   SELECT agreement_id, day, sum(monthly_payment) OVER (PARTITION BY agreement_id ORDER BY day) AS so_far
-  FROM ({_INSTALMENTS_SQL}) WHERE monthly_payment > 0 AND day <= DATE '{AS_OF}'),
+  FROM ({INSTALMENTS_SQL}) WHERE monthly_payment > 0 AND day <= DATE '{AS_OF}'),
 sums AS (
   SELECT a.agreement_id, any_value(customer_id) AS customer_id, coalesce(max(so_far), 0) AS due_amount,
          coalesce(any_value(paid), 0) AS paid_amount, min(day) FILTER (WHERE so_far > coalesce(paid, 0)) AS oldest
@@ -104,7 +104,7 @@ SELECT agreement_id, customer_id, due_amount, paid_amount, greatest(due_amount -
 FROM sums
 """
 
-_RATES_SQL = """
+RATES_SQL = """
 SELECT DISTINCT upper(currency) AS currency, rate_date, eur_rate FROM exchange_rates
 WHERE eur_rate IS NOT NULL AND upper(currency) <> 'EUR'
 UNION ALL SELECT 'EUR', DATE '1900-01-01', 1
@@ -112,7 +112,7 @@ UNION ALL SELECT 'EUR', DATE '1900-01-01', 1
 
 MONTHLY_COLLECTIONS_SQL = f"""
 WITH amounts AS (
-  SELECT currency, day, 1 AS instalments, monthly_payment AS due, 0 AS payments, 0 AS received FROM ({_INSTALMENTS_SQL})
+  SELECT currency, day, 1 AS instalments, monthly_payment AS due, 0 AS payments, 0 AS received FROM ({INSTALMENTS_SQL})
   UNION ALL
   SELECT upper(a.currency), payment_date, 0, 0, 1, amount_paid
   FROM (SELECT DISTINCT * FROM loan_payments) p LEFT JOIN loan_agreements a USING (agreement_id)
@@ -120,13 +120,13 @@ WITH amounts AS (
 SELECT CAST(date_trunc('month', day) AS DATE) AS month, sum(instalments) AS instalments,
        coalesce(round(sum(due * eur_rate), 2), 0) AS due_eur, sum(payments) AS payments,
        coalesce(round(sum(received * eur_rate), 2), 0) AS received_eur
-FROM amounts a ASOF LEFT JOIN ({_RATES_SQL}) r ON a.currency = r.currency AND a.day >= r.rate_date
+FROM amounts a ASOF LEFT JOIN ({RATES_SQL}) r ON a.currency = r.currency AND a.day >= r.rate_date
 GROUP BY ALL
 """
 
 BALANCE_AGAINST_EXPOSURE_SQL = f"""
 WITH latest AS (
-  SELECT currency, arg_max(eur_rate, rate_date) AS eur_rate FROM ({_RATES_SQL}) WHERE rate_date <= DATE '{AS_OF}' GROUP BY currency),
+  SELECT currency, arg_max(eur_rate, rate_date) AS eur_rate FROM ({RATES_SQL}) WHERE rate_date <= DATE '{AS_OF}' GROUP BY currency),
 exposure AS (
   SELECT customer_id, round(sum(monthly_payment * eur_rate), 2) AS total, count(*) FILTER (WHERE eur_rate IS NULL) AS unconverted
   FROM loan_agreements a LEFT JOIN latest l ON l.currency = upper(a.currency)
