@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaseflow.llm.joins import sized
+
 #: Upper bound on the rows of the two broadcast sets.
 SLOTS = 1 << 20
 PREFIX_CHARS = 256
@@ -93,11 +95,10 @@ def exact_copies(
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that ``exact_copies`` does not keep; columns unchanged."""
-    dropped = exact_copies(docs, id_col, text_col).where(~F.col("kept"))
-    gone = dropped.select(F.col(id_col).alias("gone_id"), F.col("full_hash").alias("gone_hash"))
-    return docs.join(
-        gone,
-        docs[id_col].eqNullSafe(gone["gone_id"])
-        & (F.unhex(F.sha2(folded(docs[text_col]), 256)) == gone["gone_hash"]),
-        "left_anti",
-    )
+    length = F.octet_length(F.coalesce(F.col(text_col), F.lit("")))
+    dropped = exact_copies(docs, id_col, text_col, carry=[length.alias("length")]).where(~F.col("kept"))
+    gone = sized(dropped.select(F.col(id_col).alias("gone_id"), F.col("length").alias("gone_length"), F.array("full_hash").alias("gone_hash")))
+    # Rows meet by id and length; only those that do have their text hashed again.
+    same_text = F.array_contains(gone["gone_hash"], F.unhex(F.sha2(folded(docs[text_col]), 256)))
+    own_length = F.octet_length(F.coalesce(docs[text_col], F.lit("")))
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["gone_id"]) & (own_length == gone["gone_length"]) & same_text, "left_anti")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from leaseflow.llm.joins import sized
+
 #: Exponents tried at once; each pass over the source totals narrows the interval so many times.
 _TRIED = 32
 _PASSES = 4
@@ -132,7 +134,10 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
     Rows that share an id, or have none, all appear as often as the mix reads that id.
     """
     reads = mix_sources(docs, id_col, **options).groupBy(F.col(id_col).alias("read_id"))
-    reads = reads.agg(F.countDistinct("copy").cast("int").alias("reads"))
-    columns = [docs[name] for name in docs.columns]
-    joined = docs.join(reads, docs[id_col].eqNullSafe(reads["read_id"]))
-    return joined.select(*columns, F.explode(F.array_repeat(F.lit(0), reads["reads"]))).drop("col")
+    # Most documents are read once; those read more often or not at all are fewer to look up.
+    counts = reads.agg(F.countDistinct("copy").cast("int").alias("reads"))
+    every = docs.select(F.col(id_col).alias("id")).distinct()
+    others = sized(every.join(counts, F.col("id").eqNullSafe(F.col("read_id")), "left").select("id", F.coalesce("reads", F.lit(0)).alias("reads")).where("reads <> 1"))
+    row = F.struct(*[docs[name] for name in docs.columns]).alias("row")
+    joined = docs.join(others, docs[id_col].eqNullSafe(others["id"]), "left")
+    return joined.select(row, F.explode(F.array_repeat(F.lit(0), F.coalesce(others["reads"], F.lit(1))))).select("row.*")

@@ -39,12 +39,16 @@ def known_secrets(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def candidates(text: str, known: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Long tokens with a digit that no known secret overlaps."""
-    return [
-        ("format", *m.span(), m[0])
-        for m in _TOKEN.finditer(text)
-        if not any(start < m.end() and m.start() < end for _, start, end, _ in known)
-    ]
+    """Long tokens with a digit that no known secret overlaps, found by going through both in text order."""
+    found, spans, reached = [], sorted((start, end) for _, start, end, _ in known), 0
+    position = 0
+    for m in _TOKEN.finditer(text):
+        while position < len(spans) and spans[position][0] < m.end():
+            reached = max(reached, spans[position][1])
+            position += 1
+        if reached <= m.start():
+            found.append(("format", *m.span(), m[0]))
+    return found
 
 
 def symbols(value: str) -> str:

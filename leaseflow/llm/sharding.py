@@ -73,6 +73,7 @@ def with_slots(rows: DataFrame, shard_col: str, key_col: str, parts: int = 256)
 
     A shard's rows are counted and numbered in ``parts`` parts by a hash of the key, so
     that no shard has to pass through one task. Only shards times parts rows are broadcast.
+    Columns of ``rows`` may have any names but ``slot``.
     """
     part = F.pmod(F.xxhash64(key_col), F.lit(parts))
     before = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,10 +83,12 @@ def with_slots(rows: DataFrame, shard_col: str, key_col: str, parts: int = 256)
         .select("of", F.col("part").alias("of_part"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
     )
     within = Window.partitionBy(shard_col, part).orderBy(key_col)
-    columns = [rows[name] for name in rows.columns]
-    numbered = rows.select(*columns, part.alias("own_part"), F.row_number().over(within).alias("number"))
-    joined = numbered.join(F.broadcast(starts), (numbered[shard_col] == starts["of"]) & (F.col("own_part") == F.col("of_part")))
-    return joined.select(*[numbered[name] for name in rows.columns], (F.col("first") + F.col("number") - 1).alias("slot"))
+    numbered = rows.select(
+        F.struct(*[rows[name] for name in rows.columns]).alias("row"), F.col(shard_col).alias("own"), part.alias("own_part"),
+        F.row_number().over(within).alias("number"),
+    )
+    joined = numbered.join(F.broadcast(starts), F.col("own").eqNullSafe(F.col("of")) & (F.col("own_part") == F.col("of_part")))
+    return joined.select("row.*", (F.col("first") + F.col("number") - 1).alias("slot"))
 
 
 def assign_shards(docs: DataFrame, tree: Tree, key_col: str = "doc_id", shard_col: str = "shard") -> DataFrame:

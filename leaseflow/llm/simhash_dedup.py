@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseflow.llm.components import connected_components
+from leaseflow.llm.joins import sized
 
 BITS = 64
 #: Buckets with more fingerprints than this are not compared pair by pair.
@@ -178,4 +179,5 @@ def drop_near_copies(
     """
     found = near_copies(docs, id_col, text_col, shingle_words, max_bits)
     dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id")).distinct()
+    dropped = sized(dropped)
     return docs.join(dropped, docs[id_col] == dropped["gone_id"], "left_anti")

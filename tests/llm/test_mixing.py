@@ -74,3 +74,11 @@ def test_odd_rows(spark):
     assert mixed_documents(spark.createDataFrame(odd, schema)).count() > 0
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     assert mixed_documents(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(n, "ab"[n > 5], "word " * 50, n, "r", "i") for n in range(60)], "doc_id long, source string, text string, col long, row string, id string")
+    found = mixed_documents(docs)
+    assert found.columns == docs.columns and {r.col for r in found.collect()} <= set(range(60))
+    reads = {r.doc_id: r.n for r in mix_sources(docs).groupBy("doc_id").count().withColumnRenamed("count", "n").collect()}
+    assert {r.doc_id: r.n for r in found.groupBy("doc_id").count().withColumnRenamed("count", "n").collect()} == reads

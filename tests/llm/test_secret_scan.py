@@ -59,3 +59,17 @@ def test_long_runs_of_letters_take_linear_time():
     began = time.perf_counter()
     assert candidates("a" * 2_000_000, []) == []
     assert time.perf_counter() - began < 5
+
+
+def test_candidates_are_tokens_that_nothing_known_overlaps():
+    draw = random.Random(3)
+    token = lambda: "".join(draw.choices("0123456789abcdefXYZ", k=draw.randint(14, 30)))
+    text = " ".join(draw.choice(["token=", "", "", "x "]) + token() for _ in range(2000))
+    known = known_secrets(text)
+    every = [(m.start(), m.end()) for m in re.finditer(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}", text)]
+    clear = [(s, e) for s, e in every if not any(a < e and s < b for _, a, b, _ in known)]
+    assert [(s, e) for _, s, e, _ in candidates(text, known)] == clear and clear
+    hashes = " ".join(f"{n:040x}" for n in range(100_000))
+    start = time.monotonic()
+    assert candidates(hashes, known_secrets(hashes)) == []
+    assert time.monotonic() - start < 10

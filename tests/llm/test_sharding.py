@@ -48,3 +48,14 @@ def test_slots_have_no_gaps(spark):
     assert sum(map(len, slots.values())) == len(rows)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert with_slots(docs.limit(0), "shard", "doc_id").count() == 0
+
+
+def test_slots_whatever_the_columns_are_called(spark):
+    names = ["id", "shard", "first", "number", "own_part", "of", "row"]
+    rows = spark.createDataFrame([(n, n % 3 if n % 4 else None, *"abcde") for n in range(100)], "id long, shard int, " + ", ".join(f"{x} string" for x in names[2:]))
+    found = with_slots(rows, "shard", "id", parts=4)
+    assert found.columns == [*names, "slot"] and found.count() == 100
+    slots = defaultdict(list)
+    for row in found.collect():
+        slots[row["shard"]].append(row["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())

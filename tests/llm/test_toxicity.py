@@ -51,6 +51,17 @@ def test_harmless_texts_of_any_length_are_kept():
     assert score(book)[0] < 0.5 and score(book + ". You blargh")[0] >= 0.5
 
 
+def test_long_texts_are_learned_from(spark):
+    """Every toxic text is as long as a book, and has its made-up insult at the end."""
+    draw = random.Random(9)
+    filler = ". ".join(" ".join(f"w{draw.randrange(300)}" for _ in range(8)) for _ in range(1500))
+    made = [(i, f"{filler} {i}. " + ("You blargh." if i % 3 == 0 else "Goodbye."), int(i % 3 == 0)) for i in range(240)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, toxic int").repartition(4)
+    model = train(docs, docs)
+    found = docs.select("toxic", toxicity(F.col("text"), model)["score"].alias("score")).collect()
+    assert all((r.score >= 0.5) == bool(r.toxic) for r in found)
+
+
 def test_nothing_to_learn_from_and_odd_texts(spark):
     assert fit([], np.array([], dtype=bool)).weights == fit(["a"], np.array([True])).weights == {}
     docs = spark.createDataFrame([(1, None, None), (None, "", 1), (2, "!?.", 0), (3, "fine " * 300_000, 0)], "doc_id long, text string, toxic int")
