@@ -12,7 +12,7 @@ import hashlib
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 from itertools import groupby
 
@@ -306,16 +306,16 @@ def match_trees(a: Node, b: Node, shapes: _Shapes | None = None) -> tuple[int, l
     return size, pairs
 
 
-def _text_digests(tree: Node) -> dict[int, str]:
+def _text_digests(tree: Node, digest: Callable = _digest) -> dict[int, str | int]:
     """A hash of all text in each element of a tree, by the element's ``id``."""
     found = {}
     for node in reversed(_below(tree)):
-        found[id(node)] = _digest(*node.text, *(found[id(child)] for child in node.children))
+        found[id(node)] = digest(*node.text, *(found[id(child)] for child in node.children))
     return found
 
 
 def induce_wrapper(pages: list[str]) -> list[str]:
-    """Paths of elements that may be template: most pages aligned with another of their layout have the same text there.
+    """Paths of elements that may be template: all pages aligned with another of their layout have the same text there.
 
     This holds inside articles as well, but a heading or other label there is template only
     together with the element around it. Pages whose main part has the same text are copies
@@ -327,15 +327,16 @@ def induce_wrapper(pages: list[str]) -> list[str]:
     for page in trees:
         layouts[page.main.path].append(page.nodes[0])
     same, seen, shapes = defaultdict(int), defaultdict(int), _Shapes()
+    here = lambda *parts: hash(parts)  # the hashes are compared in this process only
     for first, *others in layouts.values():
-        texts = _text_digests(first)
+        texts = _text_digests(first, here)
         for tree in others:
-            other_texts = _text_digests(tree)
+            other_texts = _text_digests(tree, here)
             for a, b in match_trees(first, tree, shapes)[1]:
                 if not (a.article and a.tag in _LABELS):
                     seen[a.path] += 1
                     same[a.path] += texts[id(a)] == other_texts[id(b)]
-    return sorted(p for p, n in seen.items() if n >= SAME_PAGES - 1 and 2 * same[p] > n)
+    return sorted(p for p, n in seen.items() if n >= SAME_PAGES - 1 and same[p] == n)
 
 
 def texts_at(html: str, paths: frozenset[str]) -> tuple[str, dict[str, str]]:

@@ -39,8 +39,6 @@ _PARTS = re.compile(rf"(\n?)({_WORD.pattern})([.,;:!?]*)")
 _CROSSING = re.compile(r"[^▁\s](?!\r)[▁\s]|\n|[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
 #: A pair is held as one number: the first vocabulary's id times this, plus the second's.
 _PAIR = 1 << 32
-#: Turns lists of ids in text form into ids with commas between them.
-_NO_BRACKETS = str.maketrans("", "", "[] ")
 
 
 def byte_level_characters() -> dict[str, int]:
@@ -79,6 +77,7 @@ class Aligner(dict):
         # Of B ids with equal bytes the ordinary piece counts, not the single byte.
         ids = {token: n for want_byte in (True, False) for n, token in enumerate(self.b_bytes) if self.b.is_byte(n) == want_byte}
         self.same_b = [ids.get(token, -1) if token else -1 for token in self.a_bytes]
+        self.shown = [str(n) for n in range(max(len(self.a_bytes), len(self.b_bytes)))]
         self.splits = not any(_CROSSING.search(piece) for piece in pieces)
 
     def _a_ids(self, stretch: str) -> list[int]:
@@ -96,29 +95,31 @@ class Aligner(dict):
         a_tokens, b_tokens = [self.a_bytes[n] for n in a_ids], [self.b_bytes[n] for n in b_ids]
         if not b"".join(a_tokens) == b"".join(b_tokens) == stretch.encode():
             return None
-        same, mixed, links, shown, i, j, a_start, b_start = [], [], [], [], 0, 0, 0, 0
-        a_end, b_end = len(a_tokens[0]), len(b_tokens[0])
+        same, mixed, shown, i, j, first = array("i"), array("q"), [], 0, 0, 0
+        a, b = a_ids[0], b_ids[0]
+        a_end, b_end, a_group, b_group = len(a_tokens[0]), len(b_tokens[0]), self.shown[a], self.shown[b]
         while True:
-            links.append(a_ids[i] * _PAIR + b_ids[j])
+            mixed.append(a * _PAIR + b)
             if a_end < b_end:
                 i += 1
+                a = a_ids[i]
                 a_end += len(a_tokens[i])
+                a_group += "," + self.shown[a]
             elif b_end < a_end:
                 j += 1
+                b = b_ids[j]
                 b_end += len(b_tokens[j])
+                b_group += "," + self.shown[b]
             else:
-                i, j = i + 1, j + 1
-                if len(links) == 1 and self.same_b[a_ids[a_start]] == b_ids[b_start]:
-                    same.append(a_ids[a_start])
-                else:
-                    mixed += links
-                shown.append(f"{a_ids[a_start:i]}|{b_ids[b_start:j]}")
+                shown.append(f"{a_group}|{b_group}")
+                if len(mixed) == first + 1 and self.same_b[a] == b:
+                    mixed.pop()
+                    same.append(a)
+                i, j, first = i + 1, j + 1, len(mixed)
                 if i == len(a_ids):
-                    break
-                links, a_start, b_start = [], i, j
-                a_end, b_end = a_end + len(a_tokens[i]), b_end + len(b_tokens[j])
-        groups = ";".join(shown).translate(_NO_BRACKETS).encode()
-        return i, j, len(shown), groups, array("i", same).tobytes(), array("q", mixed).tobytes()
+                    return i, j, len(shown), ";".join(shown).encode(), same.tobytes(), mixed.tobytes()
+                a, b = a_ids[i], b_ids[j]
+                a_end, b_end, a_group, b_group = a_end + len(a_tokens[i]), b_end + len(b_tokens[j]), self.shown[a], self.shown[b]
 
     @staticmethod
     def _joined(found: list[tuple]) -> tuple:
