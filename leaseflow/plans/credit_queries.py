@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaseflow.operators import allocation, collections, trends
+from leaseflow.operators import allocation, arrears, collections, trends
 from leaseflow.plans.cleaning_queries import clean_agreements
-from leaseflow.plans.ledger_queries import AS_OF, INSTALMENTS_SQL, RATES_SQL
+from leaseflow.plans.ledger_queries import ARREARS_AGEING_SQL, AS_OF, INSTALMENTS_SQL, RATES_SQL
 from leaseflow.plans.sql_parts import CLEANED_EXPORT_SQL
+from leaseflow.sources.sinks import overwrite_table
+from leaseflow.storage import output_dir
 from leaseflow.tables import read_table
 
 #: Month ends that the exposure report covers.
@@ -37,6 +39,26 @@ def exposure_at_month_ends(spark: SparkSession, folder: str) -> DataFrame:
     return trends.exposure_at_month_ends(clean_agreements(spark, folder), FIRST_MONTH_END, LAST_MONTH_END)
 
 
+def arrears_roll_rates(spark: SparkSession, folder: str, last: dt.date = AS_OF) -> DataFrame:
+    """How agreements moved between arrears classes at every month end up to ``last``."""
+    tables = [read_table(spark, folder, name) for name in ("loan_agreements", "loan_payments")]
+    return arrears.arrears_roll_rates(*tables, FIRST_MONTH_END, last)
+
+
+def collections_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Write the arrears of every agreement and the list of customers to contact for one day; returns the list.
+
+    Each day has folders of its own, so running it again replaces only that day's outputs.
+    """
+    names = ("loan_agreements", "loan_payments", "borrowers", "exchange_rates")
+    agreements, payments, borrowers, rates = [read_table(spark, folder, name) for name in names]
+    arrears_path, contacts_path = [output_dir(spark, folder, "collections", name, f"as_of={as_of}") for name in ("arrears", "contacts")]
+    overwrite_table(collections.arrears_ageing(agreements, payments, as_of), arrears_path)
+    written = spark.read.parquet(arrears_path)
+    overwrite_table(arrears.customers_to_contact(written, agreements, payments, borrowers, rates, as_of), contacts_path)
+    return spark.read.parquet(contacts_path)
+
+
 PAYMENT_ALLOCATION_SQL = f"""
 WITH paid AS (
   SELECT DISTINCT payment_id, agreement_id, payment_date, amount_paid FROM loan_payments SEMI JOIN loan_agreements USING (agreement_id)
@@ -95,3 +117,45 @@ held AS (
 SELECT month_end, currency, count(*) AS agreements, count(DISTINCT customer_id) AS customers, sum(monthly_payment) AS monthly_exposure
 FROM held WHERE status = 'active' AND monthly_payment IS NOT NULL GROUP BY month_end, currency
 """
+
+ARREARS_ROLL_RATES_SQL = f"""
+WITH months AS (
+  SELECT last_day(CAST(DATE '2015-01-01' + to_months(CAST(n AS INTEGER)) AS DATE)) AS month_end FROM range(0, 138) r(n)),
+due AS (
+  SELECT agreement_id, day, sum(monthly_payment) OVER (PARTITION BY agreement_id ORDER BY day) AS owed
+  FROM ({INSTALMENTS_SQL}) WHERE monthly_payment > 0),
+paid AS (
+  SELECT agreement_id, payment_date, sum(coalesce(sum(amount_paid), 0)) OVER (PARTITION BY agreement_id ORDER BY payment_date) AS paid
+  FROM (SELECT DISTINCT * FROM loan_payments) WHERE payment_date IS NOT NULL GROUP BY agreement_id, payment_date),
+held AS (
+  SELECT a.agreement_id, month_end, coalesce(paid, 0) AS paid
+  FROM (SELECT agreement_id, month_end FROM loan_agreements JOIN months ON start_date <= month_end AND end_date > month_end) a
+  ASOF LEFT JOIN paid p ON a.agreement_id = p.agreement_id AND a.month_end >= p.payment_date),
+late AS (
+  SELECT h.agreement_id, month_end, coalesce(date_diff('day', min(day), month_end), 0) AS days
+  FROM held h LEFT JOIN due d ON h.agreement_id = d.agreement_id AND day <= month_end AND owed > paid
+  GROUP BY h.agreement_id, month_end),
+classes AS (
+  SELECT agreement_id, month_end, CASE WHEN days = 0 THEN '0' WHEN days <= 30 THEN '1-30' WHEN days <= 60 THEN '31-60'
+         WHEN days <= 90 THEN '61-90' ELSE 'over 90' END AS class FROM late)
+SELECT n.month_end, o.class AS from_class, n.class AS to_class, count(*) AS agreements,
+       count(*) / sum(count(*)) OVER (PARTITION BY n.month_end, o.class) AS share
+FROM classes n JOIN classes o ON n.agreement_id = o.agreement_id AND o.month_end = last_day(CAST(n.month_end - INTERVAL 1 MONTH AS DATE))
+GROUP BY n.month_end, o.class, n.class
+"""
+
+COLLECTIONS_RUN_SQL = f"""
+WITH latest AS (
+  SELECT currency, arg_max(eur_rate, rate_date) AS eur_rate FROM ({RATES_SQL}) WHERE rate_date <= DATE '{AS_OF}' GROUP BY currency),
+last_paid AS (
+  SELECT customer_id, max(payment_date) AS day FROM loan_payments JOIN loan_agreements USING (agreement_id)
+  WHERE payment_date <= DATE '{AS_OF}' GROUP BY customer_id),
+overdue AS (
+  SELECT r.customer_id, count(*) AS agreements, coalesce(round(sum(overdue_amount * eur_rate), 2), 0) AS eur,
+         count(*) FILTER (WHERE eur_rate IS NULL) AS unconverted, max(days_past_due) AS days
+  FROM ({ARREARS_AGEING_SQL}) r JOIN loan_agreements a USING (agreement_id) LEFT JOIN latest l ON l.currency = upper(a.currency)
+  WHERE overdue_amount > 0 GROUP BY r.customer_id)
+SELECT o.customer_id, customer_name, segment, agreements AS overdue_agreements, eur AS overdue_eur,
+       unconverted AS unconverted_agreements, days AS days_past_due, p.day AS last_payment_date
+FROM overdue o LEFT JOIN borrowers b USING (customer_id) LEFT JOIN last_paid p ON p.customer_id IS NOT DISTINCT FROM o.customer_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaseflow.operators import portfolio
+from leaseflow.operators import duplicates, portfolio
 from leaseflow.plans.exposure_queries import RISK_SCORES_SQL
 from leaseflow.tables import read_table
 
@@ -45,6 +45,11 @@ def customer_portfolio_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose name is the same as, or nearly the same as, that of other customers."""
+    return duplicates.duplicate_customers(read_table(spark, folder, "borrowers"))
+
+
 CUSTOMER_BALANCES_SQL = f"""
 SELECT customer_id AS id, customer_name AS name, {_BALANCE_SQL} AS balance FROM borrowers
 """
@@ -81,3 +86,18 @@ FROM borrowers b
 LEFT JOIN scores s ON s.customer_id = b.customer_id
 LEFT JOIN last_paid l ON l.customer_id = b.customer_id
 """
+
+DUPLICATE_CUSTOMERS_SQL = r"""
+WITH customers AS (
+  SELECT customer_id, trim(regexp_replace(lower(customer_name), '\s+', ' ', 'g')) AS name FROM borrowers),
+names AS (
+  SELECT name, count(*) AS customers,
+         list_distinct([substring(name, CAST(n AS INTEGER), 3) FOR n IN range(1, greatest(length(name) - 1, 2))]) AS pieces
+  FROM customers WHERE name <> '' GROUP BY name),
+pairs AS (
+  SELECT a.name, b.name AS similar_name, b.customers - CAST(a.name = b.name AS INTEGER) AS other_customers,
+         len(list_intersect(a.pieces, b.pieces)) AS shared, len(a.pieces) + len(b.pieces) - shared AS total
+  FROM names a, names b)
+SELECT customer_id, name, similar_name, shared / total AS similarity, other_customers
+FROM customers JOIN pairs USING (name) WHERE shared * 5 >= total * 4 AND other_customers > 0
+"""

@@ -90,9 +90,14 @@ class BatchLog:
             merged = merged.unionByName(p)
         return merged
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The combination of every stored batch."""
-        return self.combine(self._stored(spark))
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The combination of every stored batch, or of those up to ``upto``."""
+        return self.combine(self._stored(spark, upto))
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch as they were written."""
+        rows = self._rows(spark, batch_id - 1, batch_id)
+        return spark.createDataFrame([], self._struct(spark)) if rows is None else rows
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Snapshot the combination of batches up to ``upto``, unless a complete one exists.

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leaseflow.plans.ledger_queries import INSTALMENTS_SQL
 from leaseflow.storage import output_dir
-from leaseflow.streaming import jobs
+from leaseflow.streaming import alerts, jobs
 from leaseflow.streaming.sources import export_stream, payment_stream
 from leaseflow.tables import read_table, table_path
 
@@ -89,3 +90,27 @@ def stream_customer_last_payment(spark: SparkSession, folder: str) -> DataFrame:
     agreements = read_table(spark, folder, "loan_agreements")
     run_until_caught_up(jobs.start_customer_last_payment(_payments(spark, folder), agreements, paths))
     return jobs.customer_last_payment_result(spark, paths)
+
+
+def missed_instalment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per instalment not covered 30 days after its due date, raised as payments arrive."""
+    paths = _paths(spark, folder, "missed_instalment_alerts")
+    agreements = read_table(spark, folder, "loan_agreements")
+    run_until_caught_up(alerts.start_missed_instalment_alerts(_payments(spark, folder), agreements, paths))
+    return alerts.missed_instalment_alerts_result(spark, paths)
+
+
+MISSED_INSTALMENT_ALERTS_SQL = f"""
+WITH due AS (
+  SELECT agreement_id, day AS due_date, day + 30 AS alert_date, monthly_payment,
+         sum(monthly_payment) OVER (PARTITION BY agreement_id ORDER BY day) AS owed
+  FROM ({INSTALMENTS_SQL}) SEMI JOIN (SELECT agreement_id FROM loan_agreements WHERE lower(status) = 'active') USING (agreement_id)
+  WHERE monthly_payment > 0),
+daily AS (
+  SELECT agreement_id, CAST(recorded_at AS DATE) AS day, coalesce(sum(amount_paid), 0) AS paid
+  FROM (SELECT DISTINCT * FROM loan_payments) GROUP BY ALL),
+totals AS (SELECT agreement_id, day, sum(paid) OVER (PARTITION BY agreement_id ORDER BY day) AS paid FROM daily)
+SELECT d.agreement_id, due_date, alert_date, least(monthly_payment, owed - coalesce(paid, 0)) AS missing_amount
+FROM due d ASOF LEFT JOIN totals t ON d.agreement_id = t.agreement_id AND d.alert_date > t.day
+WHERE owed > coalesce(paid, 0) AND alert_date <= (SELECT max(recorded_at) FROM loan_payments)
+"""
