@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaseflow.operators import allocation, arrears, collections, trends
+from leaseflow.operators import allocation, arrears, collections, forecast, trends
 from leaseflow.plans.cleaning_queries import clean_agreements
 from leaseflow.plans.ledger_queries import ARREARS_AGEING_SQL, AS_OF, INSTALMENTS_SQL, RATES_SQL
 from leaseflow.plans.sql_parts import CLEANED_EXPORT_SQL
@@ -17,6 +17,9 @@ from leaseflow.tables import read_table
 #: Month ends that the exposure report covers.
 FIRST_MONTH_END, LAST_MONTH_END = dt.date(2015, 1, 31), dt.date(2026, 12, 31)
 
+#: Last day that the receipts forecast knows of unless another is given.
+FORECAST_FROM = dt.date(2025, 12, 31)
+
 
 def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment with the instalments it paid and how early or late that was."""
@@ -59,6 +62,12 @@ def collections_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) ->
     return spark.read.parquet(contacts_path)
 
 
+def receipts_forecast(spark: SparkSession, folder: str, as_of: dt.date = FORECAST_FROM) -> DataFrame:
+    """Euros expected in each of the twelve months after ``as_of``, next to what came in."""
+    tables = [read_table(spark, folder, name) for name in ("loan_agreements", "loan_payments", "exchange_rates")]
+    return forecast.receipts_forecast(*tables, as_of)
+
+
 PAYMENT_ALLOCATION_SQL = f"""
 WITH paid AS (
   SELECT DISTINCT payment_id, agreement_id, payment_date, amount_paid FROM loan_payments SEMI JOIN loan_agreements USING (agreement_id)
