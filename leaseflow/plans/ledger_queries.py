@@ -11,7 +11,7 @@ from leaseflow.plans.cleaning_queries import clean_agreements
 from leaseflow.plans.exposure_queries import ANNUAL_COST_SQL
 from leaseflow.plans.pipeline import CURRENT_AGREEMENTS_SQL
 from leaseflow.plans.sql_parts import CLEANED_EXPORT_SQL
-from leaseflow.sources import documents
+from leaseflow.sources import documents, intake
 from leaseflow.sources.sinks import overwrite_table
 from leaseflow.storage import output_dir
 from leaseflow.tables import read_table
@@ -64,6 +64,13 @@ def load_export_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.load_export_documents(read_table(spark, folder, "export_documents"))
 
 
+def delivered_files_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the legacy CSV files that are new since the last run; returns the register of all files."""
+    root = output_dir(spark, folder, "intake")
+    intake.take_in(read_table(spark, folder, "export_documents"), root)
+    return intake.read_register(spark, root)
+
+
 AGREEMENT_TERM_COST_SQL = f"""
 WITH terms AS (
   SELECT agreement_id, customer_id, annual_cost, start_date, end_date,
