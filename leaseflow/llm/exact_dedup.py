@@ -2,9 +2,11 @@
 
 Rows are first told apart by length, then by a hash of their first characters; only
 rows that still share both with another row have their whole text hashed. What one
-level leaves for the next is kept as a set of at most ``SLOTS`` small integers, so it
-can be broadcast whatever the size of the table, and no text is ever shuffled to find
-copies. A slot can hold two different keys: that only costs one more hash.
+level leaves for the next is a bitmap over slots, one bit for each slot that several rows
+fall into. There are ``SLOTS_PER_ROW`` slots or more for each row, so few rows share one by
+chance, and such a row only costs one more hash. The bitmap is broadcast: it takes one to
+two bytes a row and at most ``MAX_SLOTS`` bits (128 MiB), which serves about 700
+million rows before chance sharing makes most texts be hashed. No text is shuffled to find copies.
 """
 
 from __future__ import annotations
@@ -16,10 +18,14 @@ from pyspark.sql import functions as F
 
 from leaseflow.llm.joins import sized
 
-#: Upper bound on the rows of the two broadcast sets.
-SLOTS = 1 << 20
+SLOTS_PER_ROW = 8
+MIN_SLOTS = 1 << 20
+MAX_SLOTS = 1 << 30
 PREFIX_CHARS = 256
 
+#: Bits in each piece that ``bitmap_construct_agg`` builds.
+_PIECE = 32_768
+
 
 def folded(text: Column) -> Column:
     """``text`` with A-Z lower-cased and null read as empty."""
@@ -28,13 +34,25 @@ def folded(text: Column) -> Column:
     )
 
 
-def _slot(*keys: Column) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+def slot_count(rows: int) -> int:
+    """Slots for a table of ``rows`` rows: a power of two between the two bounds."""
+    return min(MAX_SLOTS, max(MIN_SLOTS, 1 << (SLOTS_PER_ROW * rows - 1).bit_length()))
 
 
 def _shared(slots: DataFrame) -> DataFrame:
-    """The slots that at least two rows fall into."""
-    return slots.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1").select("slot")
+    """Bitmap of the values of ``slot`` that at least two rows have, in pieces."""
+    shared = slots.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1")
+    bits = F.bitmap_construct_agg(F.pmod("slot", F.lit(_PIECE)))
+    return shared.groupBy(F.expr(f"slot div {_PIECE}").alias("piece")).agg(bits.alias("bits"))
+
+
+def _marked(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """``rows`` with ``open``: whether the bit of their ``slot`` is set."""
+    rows = rows.withColumn("piece", F.expr(f"slot div {_PIECE}"))
+    byte = F.expr(f"CAST(conv(hex(substring(bits, CAST(slot % {_PIECE} div 8 AS INT) + 1, 1)), 16, 10) AS INT)")
+    is_set = F.expr("CAST(slot % 8 AS INT)")
+    found = F.coalesce(F.getbit(byte, is_set) == 1, F.lit(False))
+    return rows.join(F.broadcast(shared), "piece", "left").withColumn("open", found).drop("piece", "bits")
 
 
 def exact_copies(
@@ -54,18 +72,22 @@ def exact_copies(
     length = F.octet_length(text)
     prefix = F.xxhash64(folded(F.substring(text, 1, PREFIX_CHARS)))
 
-    by_length = _shared(docs.select(_slot(length).alias("slot")))
-    same_length = docs.select(
-        _slot(length).alias("slot"), _slot(length, prefix).alias("next")
-    ).join(F.broadcast(by_length), "slot", "left_semi")
+    slots = slot_count(docs.count())
+
+    def slot(*keys: Column) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(slots)).alias("slot")
+
+    by_length = _shared(docs.select(slot(length)))
+    same_length = _marked(docs.select(slot(length), slot(length, prefix).alias("next")), by_length).where("open")
     by_prefix = _shared(same_length.select(F.col("next").alias("slot")))
 
     rows = docs.select(
         F.col(id_col).alias("id"),
         text.alias("text"),
-        _slot(length, prefix).alias("slot"),
+        slot(length, prefix),
         F.struct(F.lit(0), *carry).alias("carried"),
-    ).join(F.broadcast(by_prefix.withColumn("open", F.lit(True))), "slot", "left")
+    )
+    rows = _marked(rows, by_prefix)
     hashed = rows.select(
         "id", "carried", F.when(F.col("open"), F.unhex(F.sha2(folded(F.col("text")), 256))).alias("full")
     ).checkpoint()
