@@ -96,3 +96,26 @@ def test_term_cost_counts_full_years_and_days(agreements):
     # Two years to 31 January 2026 and 30 days: 1140 x (2 + 30 / 365) = 2373.698...
     assert found["A1"] == (2, 30, D("2373.70"), D("2373.70"))
     assert found["A3"] == (None, None, None, D("0.00")) and found["A4"][0] is None
+
+
+def test_balances_meet_exposure_in_euros(spark, agreements):
+    borrowers = spark.createDataFrame([(c, None, None, None, b) for c, b in (("C1", " 400 "), ("C2", "n/a"), ("C3", "50"))], BORROWERS)
+    held = spark.createDataFrame([("C1", "sek"), ("C2", "EUR"), ("C3", None)], "customer_id string, balance_currency string")
+    # Only the krona's rate of June counts on 1 July; the dollar has none.
+    quoted = [("SEK", day(2024, 1, 1), D("0.2")), ("SEK", day(2024, 6, 1), D("0.1")), ("SEK", day(2024, 8, 1), D("0.5"))]
+    rates = spark.createDataFrame(quoted, "currency string, rate_date date, eur_rate decimal(12,6)")
+    dollars = spark.createDataFrame([("A5", "C3", "CAR", None, None, D("20"), "USD", "active")], AGREEMENTS)
+    found = collections.balance_against_exposure(borrowers, held, agreements.union(dollars), rates, day(2024, 7, 1))
+    assert rows(found) == [
+        ("C1", pytest.approx(40), D("110"), 0, pytest.approx(40 / 110)), ("C2", 0.0, D(0), 0, None), ("C3", None, D(0), 1, None)
+    ]
+
+
+def test_reconciliation_names_each_differing_field(spark, agreements):
+    closed = ("A1", "C1", "CAR", day(2024, 1, 31), None, D("100.00"), "EUR", "closed")
+    system = agreements.where("agreement_id = 'A3'").union(spark.createDataFrame([closed], AGREEMENTS))
+    exported = agreements.where("agreement_id <= 'A3'")
+    assert rows(versions.reconcile_agreements(exported, system)) == [
+        ("A1", "end_date", "2026-03-02", None), ("A1", "status", "active", "closed"), ("A2", "agreement_id", "A2", None)
+    ]
+    assert rows(versions.reconcile_agreements(exported.limit(0), system.where("agreement_id = 'A3'"))) == [("A3", "agreement_id", None, "A3")]
