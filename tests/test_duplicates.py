@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+from leaseflow.operators import duplicates
 from leaseflow.operators.duplicates import duplicate_customers
 from leaseflow.schemas import BORROWERS
 
@@ -52,3 +54,24 @@ def test_a_very_common_name(spark):
     rows = [(f"C{n}", "Jonas Lund" if n % 3 else f"Customer {n}", None, None, None) for n in range(3000)]
     result = duplicate_customers(spark.createDataFrame(rows, BORROWERS)).where("name = 'jonas lund'").collect()
     assert len(result) == 2000 and {tuple(r[1:]) for r in result} == {("jonas lund", "jonas lund", 1.0, 1999)}
+
+
+def phrase_names():
+    """Made-up names that all end in the same long phrase, written once to three times."""
+    draw = random.Random(8)
+    parts = ["berg", "dan", "fin", "gaard", "holm", "järvi", "lund", "mäki", "nor", "strand", "sve", "vik"]
+    phrase = " equipment and vehicle finance division"
+    people = itertools.product(["aino", "elias", "jonas", "sofie"], parts, parts)
+    return [f"{first} {a}{b}{phrase * draw.choice([1, 2, 3])}" for first, a, b in people]
+
+
+def test_names_with_a_long_phrase_in_common(spark):
+    names = phrase_names()
+    rows = [(f"C{n}", name, None, None, None) for n, name in enumerate(names)]
+    result = duplicate_customers(spark.createDataFrame(rows, BORROWERS)).collect()
+    found = {(r[0], r[1], r[2], round(r[3], 9)): r[4] for r in result}
+    assert len(found) == len(result) and found == expected(rows)
+    # Hardly any pair is compared piece by piece that is not similar.
+    sets = duplicates._piece_sets(spark.createDataFrame([(name,) for name in names], "name string")).checkpoint()
+    similar = duplicates._similar_pairs(sets).count()
+    assert similar <= duplicates._candidates(sets).count() <= 2 * similar < sets.count() ** 2 / 8
